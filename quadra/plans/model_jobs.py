@@ -261,3 +261,96 @@ def listings_train_evaluate(spark: SparkSession, tables_dir: str, output_dir: st
 def listings_train_evaluate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings -> sale panel -> features -> split -> two models -> published predictions."""
     return listings_train_evaluate(spark, tables_dir).predictions
+
+
+# DuckDB reference SQL -------------------------------------------------------
+
+_FEATURES = ["preco", "area_m2", "quartos", "banheiros", "vagas", *FT.feature_names(U.UNIT_BASE)]
+_US = "epoch_us(CAST(date AS TIMESTAMP))"
+_SPLIT_CTE = f"""f AS ({U.UNIT_PANEL_FEATURES_SQL}),
+cut AS (SELECT quantile_cont({_US}, 0.8) AS c FROM f),
+s AS (SELECT f.*, {_US} <= cut.c AS is_train FROM f, cut)"""
+
+_UNPIVOT = f"UNPIVOT (SELECT {', '.join(_FEATURES)} FROM s WHERE is_train) ON {', '.join(_FEATURES)} INTO NAME feature VALUE v"
+
+ROBUST_SCALER_STATS_SQL = f"""
+WITH {_SPLIT_CTE}
+SELECT feature, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.25) AS q25,
+       quantile_cont(v, 0.75) AS q75,
+       CASE WHEN quantile_cont(v, 0.75) - quantile_cont(v, 0.25) = 0 THEN 1.0
+            ELSE quantile_cont(v, 0.75) - quantile_cont(v, 0.25) END AS scale
+FROM ({_UNPIVOT}) GROUP BY feature
+"""
+
+MEDIAN_IMPUTE_VALUES_SQL = f"""
+WITH {_SPLIT_CTE}
+SELECT feature, median(v) AS median FROM ({_UNPIVOT}) GROUP BY feature
+"""
+
+
+def _z_list(source: str) -> str:
+    parts = [
+        f"(coalesce({source}.{f}, st_{i}.median) - st_{i}.median) / st_{i}.scale"
+        for i, f in enumerate(_FEATURES)
+    ]
+    return "[" + ", ".join(parts) + "]"
+
+
+def _stat_joins() -> str:
+    return " ".join(
+        f"CROSS JOIN (SELECT median, scale FROM st WHERE feature = '{f}') st_{i}"
+        for i, f in enumerate(_FEATURES)
+    )
+
+
+UNIT_SCALED_FEATURES_SQL = f"""
+WITH {_SPLIT_CTE},
+st AS (
+  SELECT feature, quantile_cont(v, 0.5) AS median,
+         CASE WHEN quantile_cont(v, 0.75) - quantile_cont(v, 0.25) = 0 THEN 1.0
+              ELSE quantile_cont(v, 0.75) - quantile_cont(v, 0.25) END AS scale
+  FROM ({_UNPIVOT}) GROUP BY feature
+)
+SELECT s.line_no, s.is_train, {_z_list('s')} AS z FROM s {_stat_joins()}
+"""
+
+IMPUTE_INCOMPLETE_ROWS_SQL = f"""
+WITH {_SPLIT_CTE},
+st AS (
+  SELECT feature, quantile_cont(v, 0.5) AS median,
+         CASE WHEN quantile_cont(v, 0.75) - quantile_cont(v, 0.25) = 0 THEN 1.0
+              ELSE quantile_cont(v, 0.75) - quantile_cont(v, 0.25) END AS scale
+  FROM ({_UNPIVOT}) GROUP BY feature
+),
+a AS (SELECT * FROM ({U.UNIT_FEATURES_ALL_SQL}) WHERE {' OR '.join(f'{f} IS NULL' for f in _FEATURES)})
+SELECT a.line_no, a.id, a.date, {_z_list('a')} AS z FROM a {_stat_joins()}
+"""
+
+CONSTANT_BASELINE_SQL = f"""
+WITH {_SPLIT_CTE},
+k AS (SELECT exp(avg(ln(1 + preco_m2))) - 1 AS c FROM s WHERE is_train),
+t AS (SELECT preco_m2 AS y, k.c AS p FROM s, k WHERE NOT is_train)
+SELECT max(p) AS constant,
+       100 * avg(abs(y - p) / greatest(abs(y), 2.220446049250313e-16)) AS mape_pct,
+       avg(abs(y - p)) AS mae, sqrt(avg((y - p) ^ 2)) AS rmse,
+       CASE WHEN count(*) < 2 THEN NULL
+            WHEN var_pop(y) = 0 THEN CASE WHEN sum((y - p) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum((y - p) ^ 2) / (var_pop(y) * count(*)) END AS r2,
+       count(*) AS n_test
+FROM t
+"""
+
+ELASTIC_NET_ONE_FEATURE_SQL = f"""
+WITH {_SPLIT_CTE},
+st AS (
+  SELECT quantile_cont(preco_m2_L1, 0.5) AS m,
+         CASE WHEN quantile_cont(preco_m2_L1, 0.75) - quantile_cont(preco_m2_L1, 0.25) = 0 THEN 1.0
+              ELSE quantile_cont(preco_m2_L1, 0.75) - quantile_cont(preco_m2_L1, 0.25) END AS sc
+  FROM s WHERE is_train
+),
+z AS (SELECT s.*, (preco_m2_L1 - st.m) / st.sc AS z, ln(1 + preco_m2) AS y FROM s, st),
+fit AS (SELECT covar_pop(y, z) AS c, var_pop(z) AS v, avg(y) AS my, avg(z) AS mz FROM z WHERE is_train),
+b AS (SELECT sign(c) * greatest(abs(c) - 0.002, 0) / (v + 0.008) AS b, my, mz FROM fit)
+SELECT line_no, id, date, preco_m2 AS y_true, exp(my - b * mz + b * z) - 1 AS y_pred
+FROM z, b WHERE NOT is_train
+"""
