@@ -29,7 +29,7 @@ def load_listings(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     if source.endswith(".json") or source.endswith(".jsonl"):
-        from quadra.sources.json_docs import read_json_listings
+        from quadra.sources.json_listings import read_json_listings
 
         return read_json_listings(spark, source)
     return spark.read.parquet(source)
