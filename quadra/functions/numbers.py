@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quadra.functions.text import strip_space
+
 # Optional sign, digits with at most one '.', at least one digit, optional exponent.
 NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -33,7 +35,7 @@ def number_from_text(c: str | Column) -> Column:
     ``NUMBER_TEXT_PATTERN``; overflowing values (``1e999``) give NULL.
     Numeric columns are passed through ``finite_or_null``.
     """
-    s = F.regexp_extract(_col(c).cast("string"), r"(?s)^\s*(.*?)\s*$", 1)
+    s = strip_space(_col(c))
     parsed = F.when(s.rlike(NUMBER_TEXT_PATTERN), s.try_cast("double"))
     return finite_or_null(parsed)
 

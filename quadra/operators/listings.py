@@ -24,6 +24,7 @@ from quadra.functions import (
     strip_lower,
 )
 from quadra.operators.ids import attach_codes, sorted_codes
+from quadra.runtime import materialize
 
 OFFER_COL = "finalidade"
 NAME_COL = "bairro"
@@ -153,7 +154,7 @@ def panel_from_groups(
         part = part.filter(F.col("offer") == offer)
     coded = attach_codes(part, codes, NAME_COL, "id")
     means = [
-        (F.col(f"{m}__sum") / F.col(f"{m}__n")).alias(m) for m in measures
+        F.try_divide(F.col(f"{m}__sum"), F.col(f"{m}__n")).alias(m) for m in measures
     ]
     extra = [F.col("offer")] if offer is None else []
     return coded.select(*extra, "date", "id", *means)
@@ -168,6 +169,8 @@ def build_panel(
     of different offers share them.
     """
     groups, measures = group_listings(df, [offer], month_end, offer_col)
+    # The pre-aggregate feeds both the dictionary and the panel: keep it once.
+    groups = materialize(groups)
     codes = codes_from_groups(groups)
     panel = panel_from_groups(groups, codes, measures, offer)
     return panel, codes
@@ -179,6 +182,7 @@ def build_offer_panels(
     """Panels of several offers from one pass, tagged by ``offer``, with shared codes."""
     offers = offers or [SALE, RENT]
     groups, measures = group_listings(df, offers, month_end)
+    groups = materialize(groups)
     codes = codes_from_groups(groups)
     panel = panel_from_groups(groups.filter(F.col("offer").isNotNull()), codes, measures, None)
     return panel, codes
@@ -187,25 +191,40 @@ def build_offer_panels(
 # ---------------------------------------------------------------- validity
 
 
-def quality_flags(df: DataFrame, offer_col: str = OFFER_COL) -> dict[str, Column]:
-    """Per-row validity checks of raw listings (True = the row fails the check)."""
-    price_text = F.col(PRICE_COL)
-    price = coerce_number(df, PRICE_COL)
-    area_raw = F.col(AREA_COL)
-    area = coerce_number(df, AREA_COL)
-    norm = strip_lower(offer_col)
+def _validity_columns(df: DataFrame, offer_col: str = OFFER_COL) -> DataFrame:
+    """Parsed values the validity checks need, computed once per row.
+
+    A separate projection keeps the optimizer from re-evaluating the text
+    parsing inside every branch of the checks.
+    """
     ano = coerce_number(df, "ano") if "ano" in df.columns else F.lit(None).cast("double")
     mes = coerce_number(df, "mes") if "mes" in df.columns else F.lit(None).cast("double")
+    return df.select(
+        "*",
+        F.col(offer_col).alias("_offer_raw"),
+        strip_lower(offer_col).alias("_offer"),
+        coerce_number(df, PRICE_COL).alias("_price"),
+        coerce_number(df, AREA_COL).alias("_area"),
+        ano.alias("_ano"),
+        mes.alias("_mes"),
+        month_date(df).alias("_date"),
+    )
+
+
+def quality_flags() -> dict[str, Column]:
+    """Per-row validity checks over ``_validity_columns`` (True = the row fails the check)."""
+    price = F.col("_price")
+    area = F.col("_area")
     return {
-        "offer_null": F.col(offer_col).isNull(),
-        "offer_unknown": F.col(offer_col).isNotNull()
-        & ~norm.isin(SALE.lower(), RENT.lower()),
+        "offer_null": F.col("_offer_raw").isNull(),
+        "offer_unknown": F.col("_offer_raw").isNotNull()
+        & ~F.col("_offer").isin(SALE.lower(), RENT.lower()),
         "bairro_null": F.col(NAME_COL).isNull(),
-        "price_null": price_text.isNull(),
-        "price_unreadable": price_text.isNotNull() & price.isNull(),
-        "area_invalid": area_raw.isNull() | area.isNull() | (area <= 0),
-        "month_defaulted": ano.isNull() | mes.isNull(),
-        "month_invalid": month_date(df).isNull(),
+        "price_null": F.col(PRICE_COL).isNull(),
+        "price_unreadable": F.col(PRICE_COL).isNotNull() & price.isNull(),
+        "area_invalid": area.isNull() | (area <= 0),
+        "month_defaulted": F.col("_ano").isNull() | F.col("_mes").isNull(),
+        "month_invalid": F.col("_date").isNull(),
     }
 
 
@@ -225,12 +244,13 @@ QUALITY_CHECKS = [
 def quality_report(df: DataFrame) -> DataFrame:
     """``(check, n_rows)``: how many listings fail each validity check.
 
-    The row checks are counted in one aggregate.  ``exact_repeat`` (rows minus
-    distinct rows over all columns, nested ones included) needs a grouping on
-    the whole row; it is combined into the same job as a second aggregate.
+    The row checks are counted in one aggregate over a single scan.
+    ``exact_repeat`` (rows minus distinct rows over all columns, nested ones
+    included) needs a grouping on the whole row: its partial aggregation
+    collapses repeats before the shuffle, then a one-row total is joined on.
     """
-    flags = quality_flags(df)
-    sums = df.agg(
+    flags = quality_flags()
+    sums = _validity_columns(df).agg(
         *[F.sum(F.when(c, 1).otherwise(0)).cast("long").alias(k) for k, c in flags.items()]
     )
     repeats = (
@@ -243,12 +263,11 @@ def quality_report(df: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack}) AS (check, n_rows)")
 
 
-def quarantine_reason(df: DataFrame) -> Column:
-    """First reason a listing cannot give a dated price per m², or NULL if it can."""
-    price = coerce_number(df, PRICE_COL)
-    area = coerce_number(df, AREA_COL)
+def quarantine_reason() -> Column:
+    """First reason a row of ``_validity_columns`` cannot give a dated price per m², else NULL."""
+    price, area = F.col("_price"), F.col("_area")
     return (
-        F.when(month_date(df).isNull(), F.lit("month_invalid"))
+        F.when(F.col("_date").isNull(), F.lit("month_invalid"))
         .when(price.isNull(), F.lit("price_invalid"))
         .when(area.isNull() | (area == 0), F.lit("area_invalid"))
         .when(safe_ratio(price, area).isNull(), F.lit("ratio_invalid"))
@@ -258,6 +277,7 @@ def quarantine_reason(df: DataFrame) -> Column:
 def quarantine(df: DataFrame, keep: list[str]) -> DataFrame:
     """Listings failing a validity check, with the first failing reason."""
     return (
-        df.select(*keep, quarantine_reason(df).alias("reason"))
+        _validity_columns(df)
+        .select(*keep, quarantine_reason().alias("reason"))
         .filter(F.col("reason").isNotNull())
     )

@@ -3,27 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadra.plans import sql_snippets as S
 from quadra.plans.listing_jobs import build_panel_job
 from quadra.runtime import fresh_output_dir
-from quadra.sources.json_listings import ingest_lines
+from quadra.sources.json_listings import classify_lines, listing_columns
 from quadra.sources.tables import read_table
 
 
+KEYS = ["doc_id", "batch", "line_no", "received_at"]
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listing_json")
 
 
+def classify_and_type(lines: DataFrame) -> DataFrame:
+    """Keys, the reject reason (NULL when accepted), an outcome tag and the typed listing columns."""
+    classified = classify_lines(lines)
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    return classified.select(*KEYS, "reason", *listing_columns(), outcome.alias("outcome"))
+
+
 def ingest(spark: SparkSession, tables_dir: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Classify every line once, write rejects and accepted listings, return both as written."""
-    accepted, rejected = ingest_lines(_lines(spark, tables_dir))
-    accepted.write.mode("overwrite").parquet(f"{output_dir}/accepted")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected")
-    return (
-        spark.read.parquet(f"{output_dir}/accepted"),
-        spark.read.parquet(f"{output_dir}/rejected"),
-    )
+    """Parse every line once, write accepted listings and rejects to their own tables.
+
+    The classified lines are written once, partitioned by outcome, so the
+    JSON parsing runs a single time; both tables are then plain scans.
+    """
+    classified = classify_and_type(_lines(spark, tables_dir))
+    classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{output_dir}/lines")
+    lines = spark.read.parquet(f"{output_dir}/lines")
+    accepted = lines.filter(F.col("outcome") == "accepted").drop("outcome", "reason")
+    rejected = lines.filter(F.col("outcome") == "rejected").select(*KEYS, "reason")
+    return accepted, rejected
 
 
 _VALID = "coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false)"

@@ -71,13 +71,17 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` so later actions neither recompute nor re-randomise it.
 
-    With a shared checkpoint folder the rows are written there (reliable
-    checkpoint, survives lost executors); otherwise they are persisted to
-    memory and disk, and lost blocks are recomputed from the lineage.
+    With a shared checkpoint folder the rows are written there once as a
+    Parquet table and read back (one job; the files survive lost executors,
+    and later scans get column pruning).  Without one, the rows are persisted
+    to memory and disk and lost blocks are recomputed from the lineage.
     """
     spark = df.sparkSession
-    if checkpoint_root(spark) is not None:
-        return df.checkpoint(eager=True)
+    root = checkpoint_root(spark)
+    if root is not None:
+        path = f"{root.rstrip('/')}/quadra-tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
