@@ -2,7 +2,7 @@
 
 MLlib's ``Imputer`` and ``RobustScaler`` use approximate quantiles without
 interpolation, so the exact constants (linear-interpolated quantiles) are
-computed here with one aggregate pass and then frozen into a
+computed here with distributed histogram refinement and then frozen into a
 ``SQLTransformer`` that saves and loads with the model like any stock stage.
 """
 
@@ -12,14 +12,9 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-QUANTILES = [0.25, 0.5, 0.75]
-
+from quadra.operators.quantiles import exact_quantiles
 
-def _stack_stats(wide: DataFrame, features: list[str], cols: list[str]) -> DataFrame:
-    parts = ", ".join(
-        f"'{f}', " + ", ".join(f"`{f}__{c}`" for c in cols) for f in features
-    )
-    return wide.selectExpr(f"stack({len(features)}, {parts}) AS (feature, {', '.join(cols)})")
+QUANTILES = [0.25, 0.5, 0.75]
 
 
 def robust_stats(
@@ -32,29 +27,29 @@ def robust_stats(
     that range is zero.  ``approx=True`` uses the mergeable quantile sketch of
     ``percentile_approx`` (values that occur in the data, rank error
     1/accuracy) for training sets too large for exact quantiles.
+    Exact quantiles come from ``exact_quantiles`` (histogram refinement, no
+    unbounded buffer).
     """
 
-    def quantiles(col):
+    def quantiles(cols: dict) -> dict:
         if approx:
-            return F.percentile_approx(col, QUANTILES, accuracy)
-        return F.percentile(col, F.array(*[F.lit(q) for q in QUANTILES]))
-
-    first = train.agg(
-        *[quantiles(F.col(f)).alias(f"{f}__q") for f in features],
-        *[F.count(F.when(F.col(f).isNull(), 1)).alias(f"{f}__nulls") for f in features],
-    )
-    row = first.first()
-    with_nulls = [f for f in features if row[f"{f}__nulls"]]
+            row = train.agg(
+                *[F.percentile_approx(c, QUANTILES, accuracy).alias(n) for n, c in cols.items()]
+            ).first()
+            return {n: row[n] for n in cols}
+        return exact_quantiles(train, cols, QUANTILES)
+
+    nulls = train.agg(*[F.count(F.when(F.col(f).isNull(), 1)).alias(f) for f in features]).first()
+    first = quantiles({f: F.col(f) for f in features})
+    with_nulls = [f for f in features if nulls[f]]
     if with_nulls:
-        medians = {f: row[f"{f}__q"][1] for f in with_nulls}
-        second = train.agg(
-            *[quantiles(F.coalesce(F.col(f), F.lit(medians[f]))).alias(f"{f}__q") for f in with_nulls]
-        ).first()
+        medians = {f: first[f][1] for f in with_nulls}
+        second = quantiles({f: F.coalesce(F.col(f), F.lit(medians[f])) for f in with_nulls})
     wide_values = []
     for f in features:
-        q = row[f"{f}__q"]
+        q = first[f]
         if f in with_nulls:
-            q = [second[f"{f}__q"][0], medians[f], second[f"{f}__q"][2]]
+            q = [second[f][0], medians[f], second[f][2]]
         q25, med, q75 = (float(v) if v is not None else None for v in (q[0], q[1], q[2]))
         rng = None if q25 is None or q75 is None else q75 - q25
         scale = 1.0 if rng is None or rng == 0 else rng
@@ -67,8 +62,10 @@ def robust_stats(
 
 def medians(train: DataFrame, features: list[str]) -> DataFrame:
     """``(feature, median)``: exact training median of each feature (mean of the two middle values)."""
-    wide = train.agg(*[F.median(F.col(f)).alias(f"{f}__median") for f in features])
-    return _stack_stats(wide, features, ["median"])
+    got = exact_quantiles(train, features, [0.5])
+    return train.sparkSession.createDataFrame(
+        [(f, got[f][0]) for f in features], "feature string, median double"
+    )
 
 
 def _lit(v: float) -> str:
