@@ -83,12 +83,15 @@ def attach_codes(
 ) -> DataFrame:
     """Left-join the codes of ``key_col`` onto ``df``; a NULL key gets -1.
 
-    The code table has one row per key, so even a hot key on the ``df`` side
-    only meets one partner row; AQE splits the skewed partition at run time and
-    turns the join into a broadcast when the measured code table is small.
+    NULL keys never enter the join: they would all hash to one shuffle
+    partition, so they get -1 directly and are unioned back.  The code table
+    has one row per key, so a hot named key only meets one partner row; AQE
+    splits a skewed partition at run time and turns the join into a broadcast
+    when the measured code table is small.
     """
     named = codes.filter(F.col(key_col).isNotNull()).select(key_col, code_col)
-    joined = df.join(named, on=key_col, how="left")
-    return joined.withColumn(
-        code_col, F.coalesce(F.col(code_col), F.lit(-1)).cast("int")
-    )
+    cols = [*df.columns, code_col]
+    joined = df.filter(F.col(key_col).isNotNull()).join(named, on=key_col, how="left")
+    joined = joined.withColumn(code_col, F.coalesce(F.col(code_col), F.lit(-1)).cast("int"))
+    nulls = df.filter(F.col(key_col).isNull()).withColumn(code_col, F.lit(-1).cast("int"))
+    return joined.select(*cols).unionByName(nulls.select(*cols))

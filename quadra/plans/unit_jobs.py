@@ -34,8 +34,12 @@ def unit_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unit_features_all(loaded: DataFrame, include_current: bool = True) -> DataFrame:
-    """Loaded panel with lag and moving-mean features, before complete rows are kept."""
-    return FT.add_lags_rolling(
+    """Loaded panel with lag and moving-mean features, before complete rows are kept.
+
+    The plan is chosen by a size check of the largest unit (NULL units share
+    id -1 and may form one large group).
+    """
+    return FT.lag_features(
         loaded.select(*LOADED_COLS), "id", ORDER, UNIT_BASE, include_current=include_current
     )
 

@@ -74,3 +74,27 @@ def test_moving_mean_including_current_row_leaks_the_target(spark, rows):
     feats = FT.complete_rows(FT.add_lags_rolling(df, "id", ["date"], ["preco_m2"]))
     audit = FT.leak_identity_count(feats).first()
     assert audit["n_rows"] == audit["n_identity"]
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from([-1, 0, 1, 2]), st.integers(0, 12), st.one_of(st.none(), st.floats(1, 1e4, allow_nan=False))),
+        min_size=1,
+        max_size=80,
+    ),
+    chunk=st.integers(3, 9),
+    include_current=st.booleans(),
+)
+def test_chunked_lags_equal_the_window(spark, rows, chunk, include_current):
+    base = dt.date(2020, 1, 1)
+    data = [(i, base + dt.timedelta(days=31 * m), n, v) for n, (i, m, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id int, date date, line_no long, x double")
+    plain = FT.add_lags_rolling(df, "id", ["date", "line_no"], ["x"], include_current)
+    chunked = FT.add_lags_rolling_chunked(df, "id", ["date", "line_no"], ["x"], include_current, chunk_rows=chunk)
+    a = {r["line_no"]: tuple(r) for r in plain.collect()}
+    b = {r["line_no"]: tuple(r) for r in chunked.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for x, y in zip(a[k], b[k]):
+            assert (x is None and y is None) or x == y or abs(x - y) <= 1e-9 * max(1.0, abs(x))
