@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quadra.functions import abs_pct_error, day_label, mape_sum_terms, month_label
 from quadra.operators.ids import sorted_positions
@@ -150,8 +151,12 @@ def metrics_by_id(preds: DataFrame, id_col: str = "id") -> DataFrame:
 
 
 def metrics_by_month(preds: DataFrame, date_col: str = "date") -> DataFrame:
-    """Per calendar month (``mes`` as ``yyyy-MM``); ``date`` may be a date or its text."""
-    return metrics_by(preds, month_label(F.to_date(F.col(date_col))), "mes")
+    """Per calendar month (``mes`` as ``yyyy-MM``); ``date`` may be a date or its ``yyyy-MM-dd`` text."""
+    if isinstance(preds.schema[date_col].dataType, T.StringType):
+        key = F.substring(F.col(date_col), 1, 7)
+    else:
+        key = month_label(F.col(date_col))
+    return metrics_by(preds, key, "mes")
 
 
 def ranked_ids(by_id: DataFrame, id_col: str = "id") -> DataFrame:

@@ -7,6 +7,7 @@ published report are all computed from the table as Spark aggregates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadra.operators import evaluation as E
 from quadra.runtime import fresh_output_dir
@@ -173,16 +174,20 @@ def publish_report(spark: SparkSession, preds: DataFrame, output_dir: str) -> Da
 
     The predictions are written first and the metrics read them back, so the
     scoring behind them runs once and the metric jobs start from files.
+    Each dataset is written in report order: predictions by id and date,
+    global metrics by rank, per-id metrics by the blend's MAPE, months in
+    calendar order.
     """
-    counts = write_report(spark, output_dir, {"predictions": preds})
+    keys = [c for c in ("id", "date", "line_no") if c in preds.columns]
+    counts = write_report(spark, output_dir, {"predictions": preds.orderBy(*keys)})
     written = read_report(spark, output_dir, "predictions")
     metrics = write_report(
         spark,
         output_dir,
         {
-            "metrics_global": E.metrics_global(written),
-            "metrics_by_id": E.metrics_by_id(written),
-            "metrics_by_month": E.metrics_by_month(written),
+            "metrics_global": E.metrics_global(written).orderBy("rank"),
+            "metrics_by_id": E.metrics_by_id(written).orderBy(F.col("mape_ens_pct").asc_nulls_last(), "id"),
+            "metrics_by_month": E.metrics_by_month(written).orderBy("mes"),
         },
     )
     return counts.unionByName(metrics)

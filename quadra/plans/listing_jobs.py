@@ -163,8 +163,8 @@ def build_panel_job(
     L.check_listing_columns(df)
     panel, codes = L.build_panel(df, offer=offer, month_end=month_end)
     measures = [c for c in panel.columns if c not in ("date", "id")]
-    write_csv(panel, f"{output_dir}/panel")
-    write_csv(codes.select(L.NAME_COL, "id"), f"{output_dir}/neighbourhoods")
+    write_csv(panel.orderBy("date", "id"), f"{output_dir}/panel")
+    write_csv(codes.select(L.NAME_COL, "id").orderBy("id"), f"{output_dir}/neighbourhoods")
     return read_csv(spark, f"{output_dir}/panel", panel_schema(measures))
 
 
