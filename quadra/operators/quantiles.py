@@ -42,7 +42,7 @@ def exact_quantiles(
     cols: dict[str, Column] | list[str],
     qs: list[float],
     buckets: int = 1024,
-    final_rows: int = 4096,
+    final_rows: int = 16_384,
     max_passes: int = 12,
 ) -> dict[str, list[float | None]]:
     """Exact quantiles ``qs`` of each column (NULLs skipped); NULL for an empty column."""
@@ -68,6 +68,17 @@ def exact_quantiles(
                 wanted[(i, rank)] = {"lo": st["lo"], "hi": st["hi"], "below": 0, "count": st["n"]}
     found: dict[tuple[int, int], float] = {}
 
+    # Columns that are small as a whole are sorted in one bounded collect.
+    whole = {t: b for t, b in wanted.items() if b["count"] <= final_rows}
+    if whole:
+        cols_small = sorted({t[0] for t in whole})
+        rows = values.filter(F.col("c").isin(cols_small)).groupBy("c").agg(
+            F.sort_array(F.collect_list("v")).alias("vs")
+        ).collect()
+        sorted_vals = {r["c"]: r["vs"] for r in rows}
+        for t in whole:
+            found[t] = sorted_vals[t[0]][t[1]]
+
     for _ in range(max_passes):
         open_ = {t: b for t, b in wanted.items() if t not in found}
         for t, b in list(open_.items()):
