@@ -32,7 +32,7 @@ from quadra.operators.scaling import ScalingConstants
 LABEL = "_label"
 FEATURES_VEC = "_features"
 
-# Elastic-net penalty of the reference models (alpha, l1_ratio).
+# Elastic-net penalty of the log-price model (alpha, l1_ratio).
 ENET_ALPHA = 0.01
 ENET_L1_RATIO = 0.2
 ENET_MAX_ITER = 8000

@@ -152,7 +152,7 @@ def gbt_forecast_job(
     return _forecast(split, TR.fit_models(split, names, gbt_rounds=rounds), E.HGB)
 
 
-# Patience rule of the reference's early stopping: stop once 10 rounds in a row fail to
+# Patience rule of early stopping: stop once 10 rounds in a row fail to
 # improve on the loss 10 rounds earlier by more than 1e-7.
 PATIENCE = 10
 PATIENCE_TOL = 1e-7

@@ -7,7 +7,6 @@ and no ``preco_m2``; units are numbered by first appearance (``line_no``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quadra.operators import features as FT
 from quadra.operators import split as SP
