@@ -82,6 +82,11 @@ def check_sides(cut: DataFrame) -> dict:
     return row.asDict()
 
 
+def cutoff_column(cutoff_us: float):
+    """The cutoff as a ``timestamp_ntz`` column (floored to the microsecond), free of any time zone."""
+    return F.expr(f"timestampadd(MICROSECOND, CAST({int(cutoff_us // 1)} AS BIGINT), {_EPOCH_NTZ})")
+
+
 def mark_train(df: DataFrame, cutoff_us: float, date_col: str = "date") -> DataFrame:
     """Add ``is_train = date <= cutoff`` for a cutoff given in microseconds."""
     return df.withColumn("is_train", _date_us(date_col) <= F.lit(float(cutoff_us)))

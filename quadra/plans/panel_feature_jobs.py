@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quadra.operators import features as FT
 from quadra.operators import listings as L
@@ -100,5 +99,5 @@ def sale_panel_split_job(spark: SparkSession, tables_dir: str, fraction: float =
     feats = sale_panel_features_job(spark, tables_dir)
     sides = SP.check_sides(SP.time_cutoff(feats, fraction))
     return SP.mark_train(feats.select("id", "date"), sides["cutoff_us"]).select(
-        "id", "date", F.lit(sides["cutoff"]).cast("timestamp_ntz").alias("cutoff"), "is_train"
+        "id", "date", SP.cutoff_column(sides["cutoff_us"]).alias("cutoff"), "is_train"
     )

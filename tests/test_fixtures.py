@@ -214,3 +214,16 @@ def test_panel_schema_errors(spark):
         load_unit_panel(base.drop("unidade"))
     with pytest.raises(PanelSchemaError, match="preco"):
         load_unit_panel(base.drop("area_m2"))
+
+
+def test_cutoff_does_not_depend_on_time_zones(spark):
+    df = spark.createDataFrame(GAP_PANEL, "id int, date date, preco_m2 double")
+    complete = FT.complete_rows(FT.add_lags_rolling(df, "id", ["date"], ["preco_m2"]))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        cut = SP.check_sides(SP.time_cutoff(complete, 0.6))
+        shown = complete.limit(1).select(SP.cutoff_column(cut["cutoff_us"]).alias("c")).first()["c"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert cut["cutoff"] == shown == dt.datetime(2024, 5, 13, 9, 36)
