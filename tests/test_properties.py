@@ -17,10 +17,16 @@ names = st.lists(st.one_of(st.none(), st.text(alphabet="aAbBçÇ é\t", max_size
 
 
 @SETTINGS
-@given(values=names, parts=st.integers(1, 5))
-def test_sorted_codes_follow_code_points(spark, values, parts):
-    df = spark.createDataFrame([(v,) for v in values], "bairro string").distinct().repartition(parts)
-    got = {r["bairro"]: r["id"] for r in sorted_codes(df, "bairro").collect()}
+@given(values=names, parts=st.integers(1, 5), small=st.sampled_from([0, 1_000_000]))
+def test_sorted_codes_follow_code_points(spark, values, parts, small):
+    import quadra.operators.ids as ids
+
+    ids.SMALL_KEY_ROWS, saved = small, ids.SMALL_KEY_ROWS
+    try:
+        df = spark.createDataFrame([(v,) for v in values], "bairro string").distinct().repartition(parts)
+        got = {r["bairro"]: r["id"] for r in sorted_codes(df, "bairro").collect()}
+    finally:
+        ids.SMALL_KEY_ROWS = saved
     distinct = sorted({v for v in values if v is not None})
     expected = {v: i for i, v in enumerate(distinct)}
     if any(v is None for v in values):
