@@ -205,7 +205,15 @@ def add_lags_rolling_chunked(
 
 
 def largest_group(df: DataFrame, id_col: str) -> int:
-    """Row count of the largest ``id_col`` group (one aggregate, partial counts map-side)."""
+    """Row count (or a recorded upper bound) of the largest ``id_col`` group.
+
+    A bound stored in the column's ``max_rows_per_id`` metadata (set when ids
+    are assigned from a dictionary that counts rows) is used as is; otherwise
+    one aggregate counts the rows per id.
+    """
+    bound = df.schema[id_col].metadata.get("max_rows_per_id")
+    if bound is not None:
+        return int(bound)
     row = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()
     return int(row["m"] or 0)
 
