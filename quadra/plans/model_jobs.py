@@ -19,7 +19,9 @@ from quadra.plans import unit_jobs as U
 from quadra.plans.panel_feature_jobs import PANEL_BASE, panel_features, sale_panel
 from quadra.runtime import fresh_output_dir
 from quadra.sources import artifacts as A
+from quadra.sources.panel_csv import FILE_ORDER, read_panel_csv
 from quadra.sources.report import read_report
+from quadra.sources.unit_panel import load_unit_panel
 
 UNIT_KEYS = ["line_no", "id", "date"]
 
@@ -202,11 +204,40 @@ def gbt_validation_curve_job(
 # Whole flows -----------------------------------------------------------------
 
 
+def train_panel_job(
+    spark: SparkSession,
+    source: DataFrame | str,
+    output_dir: str,
+    fraction: float = 0.8,
+    artifacts_dir: str | None = None,
+    gbt_rounds: int = TR.DEFAULT_GBT_ROUNDS,
+) -> TR.RunResult:
+    """Train and evaluate on a supplied panel: a DataFrame, a CSV folder/file or a Parquet path.
+
+    Dates are parsed, ids are numbered by first appearance when missing, the
+    target is derived when missing, features are built and the whole flow
+    runs with the given training fraction; the report goes under
+    ``output_dir`` and the winning model with its spec under ``artifacts_dir``.
+    """
+    if isinstance(source, DataFrame):
+        raw, order = source, "line_no"
+    elif source.endswith(".csv"):
+        raw, order = read_panel_csv(spark, source), FILE_ORDER
+    else:
+        raw, order = spark.read.parquet(source), "line_no"
+    loaded = load_unit_panel(raw, order_col=order)
+    feats = U.unit_features(loaded, order_col=order)
+    names = FT.numeric_features(feats, [*U.NOT_FEATURES, order])
+    keys = [order, "id", "date"]
+    return TR.train_evaluate(
+        spark, feats, names, keys, output_dir, fraction, gbt_rounds,
+        bad_labels="fail", artifacts_dir=artifacts_dir,
+    )
+
+
 def unit_train_evaluate(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> TR.RunResult:
-    feats = U.unit_features(U.unit_panel(spark, tables_dir))
-    names = U.unit_feature_names(feats)
     out = output_dir or fresh_output_dir(spark, "unit_panel_train")
-    return TR.train_evaluate(spark, feats, names, UNIT_KEYS, out, bad_labels="fail")
+    return train_panel_job(spark, U.raw_unit_panel(spark, tables_dir), out)
 
 
 def unit_panel_train_evaluate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,7 +248,7 @@ def unit_panel_train_evaluate_job(spark: SparkSession, tables_dir: str) -> DataF
 def model_spec_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The spec record written beside the saved winning model of the unit-panel run."""
     run = unit_train_evaluate(spark, tables_dir)
-    return A.read_spec(spark, f"{run.output_dir}/artifacts")
+    return A.read_spec(spark, run.artifacts_dir)
 
 
 def saved_model_rescore_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,6 +134,7 @@ class RunResult:
     fitted: FittedModels
     split: SplitRows
     output_dir: str
+    artifacts_dir: str
 
 
 def train_evaluate(
@@ -146,12 +147,16 @@ def train_evaluate(
     gbt_rounds: int = DEFAULT_GBT_ROUNDS,
     early_stopping: bool = False,
     bad_labels: str = "fail",
+    artifacts_dir: str | None = None,
 ) -> RunResult:
-    """Whole flow on complete feature rows; writes report, winning model and spec under ``output_dir``.
-
-    ``keys`` identify a row (they must include ``date``); the predictions
-    table carries the keys, ``date`` as text, truth, both predictions, the
-    blend and the per-row percentage errors.
+    """Whole flow on complete feature rows; writes report, winning model and spec.
+
+    The report goes to ``<output_dir>/report``, the model and its spec to
+    ``artifacts_dir`` (default ``<output_dir>/artifacts``).  ``keys`` identify
+    a row (they must include ``date``); the predictions table carries the
+    keys, ``date`` as text, truth, both predictions, the blend and the
+    per-row percentage errors.  With ``bad_labels="set_aside"`` the number of
+    rows set aside is published as the one-row dataset ``report/set_aside``.
     """
     split = split_rows(feats, fraction, bad_labels)
     fitted = fit_models(split, features, gbt_rounds, early_stopping, keys)
@@ -162,12 +167,16 @@ def train_evaluate(
     preds = E.predictions_table(scored, keys=table_keys, weights=weights)
     report_dir = f"{output_dir}/report"
     counts = publish_report(spark, preds, report_dir)
+    if bad_labels == "set_aside":
+        spark.createDataFrame([(split.n_set_aside,)], "n_rows long").write.mode("overwrite").parquet(
+            f"{report_dir}/set_aside"
+        )
     written = read_report(spark, report_dir, "predictions")
     metrics = read_report(spark, report_dir, "metrics_global")
     choice = E.best_model(metrics, weights)
     saved = choice.select("saved_model").first()["saved_model"]
-    artifacts_dir = f"{output_dir}/artifacts"
+    artifacts_dir = artifacts_dir or f"{output_dir}/artifacts"
     path = A.save_model(fitted.pipeline(saved), artifacts_dir, saved)
     spec = A.spec_record(metrics, choice, features, path)
     spec_dir = A.write_spec(spec, artifacts_dir)
-    return RunResult(written, counts, path, spec_dir, saved, fitted, split, output_dir)
+    return RunResult(written, counts, path, spec_dir, saved, fitted, split, output_dir, artifacts_dir)

@@ -32,20 +32,26 @@ def unit_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_unit_panel(raw_unit_panel(spark, tables_dir), order_col="line_no")
 
 
-def unit_features_all(loaded: DataFrame, include_current: bool = True) -> DataFrame:
+def unit_features_all(
+    loaded: DataFrame, include_current: bool = True, order_col: str = "line_no"
+) -> DataFrame:
     """Loaded panel with lag and moving-mean features, before complete rows are kept.
 
-    The plan is chosen by a size check of the largest unit (NULL units share
-    id -1 and may form one large group).
+    Rows are ordered by date, then file position.  The plan is chosen by a
+    size check of the largest unit (NULL units share id -1 and may form one
+    large group).  Columns absent from a supplied panel are skipped.
     """
+    cols = [order_col if c == "line_no" else c for c in LOADED_COLS if c in loaded.columns or c == "line_no"]
+    extra = [c for c in loaded.columns if c not in cols]
+    base = [c for c in UNIT_BASE if c in loaded.columns]
     return FT.lag_features(
-        loaded.select(*LOADED_COLS), "id", ORDER, UNIT_BASE, include_current=include_current
+        loaded.select(*cols, *extra), "id", ["date", order_col], base, include_current=include_current
     )
 
 
-def unit_features(loaded: DataFrame) -> DataFrame:
+def unit_features(loaded: DataFrame, order_col: str = "line_no") -> DataFrame:
     """Complete feature rows of the loaded unit panel."""
-    return FT.complete_rows(unit_features_all(loaded))
+    return FT.complete_rows(unit_features_all(loaded, order_col=order_col))
 
 
 def unit_feature_names(features: DataFrame) -> list[str]:

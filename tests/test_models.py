@@ -136,3 +136,16 @@ def test_bad_labels_fail_or_are_set_aside(spark):
         TR.split_rows(df, 0.8, bad_labels="fail")
     kept = TR.split_rows(df, 0.8, bad_labels="set_aside")
     assert kept.n_set_aside == 1 and kept.rows.count() == 19
+
+
+def test_train_panel_job_from_csv_with_artifacts_folder(spark, small_dir, tmp_path):
+    from quadra.plans.unit_jobs import raw_unit_panel
+
+    csv_path = str(tmp_path / "panel.csv")
+    raw_unit_panel(spark, small_dir).drop("line_no").orderBy("date").coalesce(1).write.option("header", True).csv(csv_path)
+    artifacts = str(tmp_path / "artifacts")
+    run = MJ.train_panel_job(spark, csv_path, str(tmp_path / "out"), fraction=0.8, artifacts_dir=artifacts, gbt_rounds=5)
+    assert run.model_path.startswith(artifacts) and os.path.isdir(run.model_path)
+    spec = A.read_spec(spark, artifacts).first()
+    assert spec["features"][:2] == ["preco", "area_m2"]
+    assert run.predictions.count() == run.split.cutoff["n_test"]
