@@ -7,6 +7,8 @@ Vocabularies come from the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from quadra.llm.sharding import write_shards
 from quadra.llm.token_files import token_file_round_trip
 from quadra.llm.tokens import tokenizer_file
 from quadra.llm.toxicity import held_out, score_toxicity, train_toxicity
+from quadra.llm.vectors import vector_groups
+from quadra.llm.warc import read_records, write_archives
 from quadra.runtime import fresh_output_dir
 from quadra.sources.tables import read_table
 
@@ -91,3 +95,17 @@ def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints every document and an edited copy of it, and compares them with their neighbours."""
     prints = fingerprint_edits(read_table(spark, tables_dir, "documents"))
     return prints.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256)).drop("edited")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every page to WARC archives and reads all records back through the index."""
+    folder = fresh_output_dir(spark, "archives")
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    records = read_records(write_archives(read_table(spark, tables_dir, "pages"), folder, date), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links every embedding with those of its label at a cosine of 0.98 or more; one of each group is kept."""
+    groups = vector_groups(read_table(spark, tables_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))

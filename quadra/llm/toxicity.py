@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from quadra.llm.python_tasks import map_batches
 from quadra.llm.tokens import slices
 
-SENTENCE = re.compile(r"[^.!?\n]+")
+#: A sentence has 60 characters at least: shorter ones are read together with what follows.
+SENTENCE = re.compile(r"(?s).{60,}?(?:[.!?\n]+|$)|.+")
 WORD = re.compile(r"\w+")
 #: Weights of the model; words and their first letters are hashed to them.
 BUCKETS = 1 << 18
@@ -120,7 +121,8 @@ def train_toxicity(
             for text in block["text"].to_pylist():
                 sentences = [[f for w in WORD.findall(s) for f in known_words[w]] for s in SENTENCE.findall(text or "")]
                 buckets = np.array([f for s in sentences for f in s], dtype="<i4")
-                rows.append((buckets.tobytes(), np.repeat(np.arange(len(sentences)), [*map(len, sentences)]).astype("<i4").tobytes()))
+                places = np.repeat(np.arange(len(sentences)), [*map(len, sentences)]).astype("<i4")
+                rows.append((buckets.tobytes(), places.tobytes()))
             columns = [pa.array(c, pa.binary()) for c in zip(*rows, strict=True)]
             yield pa.RecordBatch.from_arrays([block["label"], *columns], ["label", "buckets", "sentences"])
 
