@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quadra.llm.bpe import decode_documents, encode_documents
 from quadra.llm.fingerprints import fingerprint_edits
 from quadra.llm.packing import pack_documents
+from quadra.llm.repeats import remove_repeats
 from quadra.llm.sharding import write_shards
 from quadra.llm.token_files import token_file_round_trip
 from quadra.llm.tokens import tokenizer_file
@@ -109,3 +110,9 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links every embedding with those of its label at a cosine of 0.98 or more; one of each group is kept."""
     groups = vector_groups(read_table(spark, tables_dir, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removes from every document the passages of 50 bytes or more that an earlier one has."""
+    kept = remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
