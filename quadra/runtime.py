@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.quadra.outputDir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _LOCAL_ROOT: dict[str, str] = {}
 
@@ -80,8 +81,13 @@ def materialize(df: DataFrame) -> DataFrame:
     root = checkpoint_root(spark)
     if root is not None:
         path = f"{root.rstrip('/')}/quadra-tables/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+        cleanup = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")  # nothing reads these shuffles once the table is written
+        try:
+            df.write.parquet(path)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, cleanup)
+        return spark.read.schema(df.schema).parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
