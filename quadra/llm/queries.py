@@ -16,10 +16,11 @@ from quadra.llm.bpe import decode_documents, encode_documents
 from quadra.llm.fingerprints import fingerprint_edits
 from quadra.llm.packing import pack_documents
 from quadra.llm.repeats import remove_repeats
+from quadra.llm.set_join import similar_documents
 from quadra.llm.sharding import write_shards
 from quadra.llm.token_files import token_file_round_trip
 from quadra.llm.tokens import tokenizer_file
-from quadra.llm.toxicity import held_out, score_toxicity, train_toxicity
+from quadra.llm.toxicity import held_out, toxicity, train_toxicity
 from quadra.llm.vectors import vector_groups
 from quadra.llm.warc import read_records, write_archives
 from quadra.runtime import fresh_output_dir
@@ -66,13 +67,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every document with a model trained on the labels of four fifths of them."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where(~held_out())
-    scored = score_toxicity(docs, train_toxicity(docs, labels))
+    scored = docs.select("doc_id", toxicity(train_toxicity(docs, labels), F.col("text")).alias("found"))
     return scored.select(
         "doc_id",
         held_out().alias("held_out"),
-        "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"),
-        "offences",
+        "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        "found.offences",
     )
 
 
@@ -114,5 +115,12 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Removes from every document the passages of 50 bytes or more that an earlier one has."""
-    kept = remove_repeats(read_table(spark, tables_dir, "documents"))
-    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    cut = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256")
+    )
+
+
+def similar_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups documents that share three quarters of their five-word shingles."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))

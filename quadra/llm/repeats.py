@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quadra.llm.python_tasks import map_batches, map_groups
 from quadra.llm.suffixes import sorted_suffixes
 from quadra.llm.tokens import slices
+from quadra.runtime import materialize
 
 #: Bytes of a repeat, of the part of it that picks its bucket, and how many repeats start in one string.
 LENGTH, KEY = 50, 8
@@ -172,33 +173,39 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each text without the bytes that any 50 of them share with a document of a smaller id.
 
-    Columns: doc_id, n_bytes, kept (binary: a cut may fall inside a character),
-    n_removed, n_spans.  Matches are judged on the texts as they came, and
-    overlaps count.  Null and empty texts and those under 50 bytes lose
-    nothing.  A null id counts as the largest; rows that repeat an id do not
-    repeat each other.  An empty table gives no rows; other columns are ignored.
+    Columns: ``row`` (the row as it came) and ``cut``, a struct of n_bytes, kept
+    (binary: a cut may fall inside a character), n_removed and n_spans.  Matches
+    are judged on the texts as they came, and overlaps count.  Null and empty
+    texts and those under 50 bytes lose nothing.  A null id counts as the
+    largest; rows that repeat an id do not repeat each other.  An empty table
+    gives no rows.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("id"), text.alias("text"))
-    rows = rows.withColumn("mark", F.crc32(F.col("text").cast("binary")))
-    spans = repeated_spans(rows).groupBy("id", "mark").agg(F.collect_list("span").alias("spans"))
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (b for batch in batches for b in slices(batch, "text", 8 << 20)):
-            out = []
-            for doc, text, found in zip(*(block[c].to_pylist() for c in ("id", "text", "spans")), strict=True):
-                raw, kept, at, n = text.encode(), [], 0, 0
-                for span in sorted(found or []):
-                    begin, end = span >> 32, span & 0xFFFFFFFF
-                    if begin > at or not n:
-                        kept.append(raw[at:begin])
-                        n += 1
-                    at = max(at, end)
-                kept = b"".join([*kept, raw[at:]])
-                out.append((None if doc == LAST_ID else doc, len(raw), kept, len(raw) - len(kept), n))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
-
-    names = ["doc_id", "n_bytes", "kept", "n_removed", "n_spans"]
-    types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-    joined = rows.join(spans, ["id", "mark"], "left").select("id", "text", "spans")
-    return map_batches(joined, keep, "doc_id long, n_bytes long, kept binary, n_removed long, n_spans long")
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("id"),
+        F.crc32(text.cast("binary")).alias("mark"),
+    )
+    text = F.coalesce(F.col("row")[text_col].cast("string"), F.lit(""))
+    spans = repeated_spans(rows.select("id", "mark", text.alias("text")))
+    spans = materialize(spans.groupBy("id", "mark").agg(F.collect_list("span").alias("spans")))
+
+    @F.arrow_udf("struct<n_bytes: long, kept: binary, n_removed: long, n_spans: long>")
+    def keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out = []
+        for text, found in zip(texts, spans, strict=True):
+            raw, kept, at, n = text.as_py().encode(), [], 0, 0
+            for span in sorted(found.as_py() or []):
+                begin, end = span >> 32, span & 0xFFFFFFFF
+                if begin > at or not n:
+                    kept.append(raw[at:begin])
+                    n += 1
+                at = max(at, end)
+            kept = b"".join([*kept, raw[at:]])
+            out.append((len(raw), kept, len(raw) - len(kept), n))
+        columns = list(zip(*out, strict=True)) or [()] * 4
+        types = [pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+        arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+        return pa.StructArray.from_arrays(arrays, ["n_bytes", "kept", "n_removed", "n_spans"])
+
+    return rows.join(spans, ["id", "mark"], "left").select("row", keep(text, "spans").alias("cut"))

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadra.llm.python_tasks import map_batches
+from quadra.llm.python_tasks import map_batches, send_package
 from quadra.llm.tokens import slices
 
 #: A sentence has 60 characters at least: shorter ones are read together with what follows.
@@ -26,7 +26,7 @@ WORD = re.compile(r"\w+")
 #: Weights of the model; words and their first letters are hashed to them.
 BUCKETS = 1 << 18
 PREFIXES = (4, 5, 6)
-SCORE_SCHEMA = "doc_id long, score double, offences array<struct<start: int, length: int, score: double>>"
+SCORE_TYPE = "struct<score: double, offences: array<struct<start: int, length: int, score: double>>>"
 
 
 def word_features(word: str) -> list[int]:
@@ -61,6 +61,17 @@ class _Weights(dict):
         return weight
 
 
+_KNOWN: dict[int, _Weights] = {}
+
+
+def _weights(model: ToxicityModel) -> _Weights:
+    """This worker's word weights of a model, kept from batch to batch."""
+    if _KNOWN.get(id(model)) is None or _KNOWN[id(model)].model is not model or len(_KNOWN[id(model)]) > 1_000_000:
+        _KNOWN.clear()
+        _KNOWN[id(model)] = _Weights(model)
+    return _KNOWN[id(model)]
+
+
 def fit_noisy_or(
     documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, *, rounds: int = 150, decay: float = 1e-4
 ) -> ToxicityModel:
@@ -135,39 +146,30 @@ def train_toxicity(
     return fit_noisy_or([(np.frombuffer(r.buckets, "<i4"), np.frombuffer(r.sentences, "<i4")) for r in rows], found)
 
 
-def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, *, id_col: str = "doc_id", text_col: str = "text", offence: float = 0.5
-) -> DataFrame:
-    """Scores each whole text from 0 to 1 and lists the sentences that score at least ``offence``.
+def toxicity(model: ToxicityModel, text: Column, offence: float = 0.5) -> Column:
+    """Score of a text from 0 to 1, and the sentences that score at least ``offence``, as a struct.
 
-    A null or empty text has no sentence and scores 0.  Each row is scored on
-    its own, so repeats and ties score alike; other columns are ignored.
+    A null or empty text has no sentence and scores 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = _Weights(shared.value), shared.value.bias
-        for block in (b for batch in batches for b in slices(batch, "text")):
-            if len(weights) > 1_000_000:
-                weights.clear()
-            scores, offences = [], []
-            for text in block["text"].to_pylist():
-                spans = [m.span() for m in SENTENCE.finditer(text or "")]
-                odds = np.array([sum(map(weights.__getitem__, WORD.findall(text, a, b))) for a, b in spans]) + bias
-                scores.append(float(-np.expm1(-np.logaddexp(0, odds).sum())))
-                chance = 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
-                offences.append(
-                    [
-                        {"start": spans[i][0], "length": spans[i][1] - spans[i][0], "score": float(chance[i])}
-                        for i in np.flatnonzero(chance >= offence)
-                    ]
-                )
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("score", pa.float64())]))
-            columns = [block["doc_id"], pa.array(scores, pa.float64()), pa.array(offences, kind)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "offences"])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return map_batches(rows, score, SCORE_SCHEMA)
+    shared = SparkSession.active().sparkContext.broadcast(model)
+    send_package(SparkSession.active())
+
+    @F.arrow_udf(SCORE_TYPE)
+    def score(texts: pa.Array) -> pa.Array:
+        weights, bias = _weights(shared.value), shared.value.bias
+        scores, offences = [], []
+        for text in texts:
+            text = text.as_py() or ""
+            spans = [m.span() for m in SENTENCE.finditer(text)]
+            odds = np.array([sum(map(weights.__getitem__, WORD.findall(text, a, b))) for a, b in spans]) + bias
+            scores.append(float(-np.expm1(-np.logaddexp(0, odds).sum())))
+            chance = 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
+            found = np.flatnonzero(chance >= offence)
+            offences.append([(spans[i][0], spans[i][1] - spans[i][0], float(chance[i])) for i in found])
+        part = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("score", pa.float64())])
+        return pa.StructArray.from_arrays([pa.array(scores), pa.array(offences, pa.list_(part))], ["score", "offences"])
+
+    return score(text)
 
 
 def held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
