@@ -27,7 +27,9 @@ LENGTH, KEY = 50, 8
 STARTS = LENGTH - KEY + 1
 WIDTH = LENGTH + STARTS - 1
 #: Text for which a bucket is made.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 3 << 20
+#: Text that is cut into strings at once.
+BLOCK_BYTES = 4 << 20
 LAST_ID = (1 << 63) - 1
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -69,22 +71,24 @@ def _strings(texts: list[bytes], buckets: int) -> tuple[np.ndarray, ...]:
 
 def _least_owners(strings: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """The smallest owner of the 50 bytes at each start of each distinct string (aligned to the right)."""
-    least = np.repeat(owners[:, None], STARTS, axis=1)
-    codes, power = _BYTE_CODES[strings], np.uint64(pow(int(_ODD), LENGTH, 1 << 64))
+    power = np.uint64(pow(int(_ODD), LENGTH, 1 << 64))
     hashes = np.zeros((len(strings), STARTS), dtype=np.uint64)
     rolling = np.zeros(len(strings), dtype=np.uint64)
     for column in range(WIDTH):
-        rolling = rolling * _ODD + codes[:, column]
+        rolling = rolling * _ODD + _BYTE_CODES[strings[:, column]]
         if column >= LENGTH:
-            rolling -= power * codes[:, column - LENGTH]
+            rolling -= power * _BYTE_CODES[strings[:, column - LENGTH]]
         if column >= LENGTH - 1:
             hashes[:, column - LENGTH + 1] = rolling
-    string, place = np.nonzero(np.arange(STARTS) >= STARTS - starts[:, None])
-    values = hashes[string, place]
+    string = np.repeat(np.arange(len(strings), dtype=np.int32), starts)
+    values = hashes[np.arange(STARTS) >= STARTS - starts[:, None]]
+    del hashes
     order = np.argsort(values)
     same = values[order][1:] == values[order][:-1]
     shared = np.zeros(len(strings), dtype=bool)
     shared[string[order[1:][same]]] = shared[string[order[:-1][same]]] = True
+    del values, order, same, string
+    least = np.repeat(owners[:, None], STARTS, axis=1)
     chosen = np.flatnonzero(shared)  # the others share no 50 bytes with another string
     if len(chosen):
         owner, size, common = sorted_suffixes(strings[chosen], starts[chosen] + LENGTH - 1)
@@ -126,7 +130,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
-        for block in (b for batch in batches for b in slices(batch, "text", 8 << 20)):
+        for block in (b for batch in batches for b in slices(batch, "text", BLOCK_BYTES)):
             texts = [t.encode() for t in block["text"].to_pylist()]
             ids, marks = block["id"].to_numpy(), block["mark"].to_numpy()
             base = np.cumsum([0, *map(len, texts)])

@@ -2,9 +2,9 @@
 
 Similar sets share one of their rarest shingles (their prefixes), so documents
 meet under the shingles of their prefixes.  Documents with the same set are one
-group from the start and travel once.  Under each shingle every group is first
-tried against one other; once those links have joined groups, only pairs that
-are still apart are left, and all of them are tried.
+group from the start and travel once.  Under each shingle every set is first
+tried against one of another group, a few times over; then only pairs that are
+still apart are left, and all of them are tried.
 """
 
 from __future__ import annotations
@@ -24,10 +24,14 @@ from quadra.runtime import materialize
 
 WORDS = 5
 #: Counters of shingles, by hash: they only set the order in which shingles count as rare.
-COUNTERS, COUNTER_CHUNK = 1 << 20, 1 << 10
+COUNTERS, COUNTER_CHUNK = 1 << 23, 1 << 13
 #: Text for which a bucket of shingles is made.
 BUCKET_BYTES = 8 << 20
 LAST_ID = (1 << 63) - 1
+#: Rounds in which each set is tried against one other before all pairs that are left.
+TRIALS = 2
+#: Similar sets have room for 3/7 of their joint size from the first shingle on that they share.
+ROOMY = "7 * least(x.room, y.room) >= 3 * (x.size + y.size)"
 
 _R = 0x9E3779B97F4A7C15
 _SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -90,28 +94,35 @@ def shingle_counts(rows: DataFrame) -> np.ndarray:
     """How often shingles of each hash occur in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
+        total = np.zeros(COUNTERS, dtype=np.int32)
         for block in (b for batch in batches for b in slices(batch, "text")):
             _, found = shingles([t.encode() for t in block["text"].to_pylist()])
-            total += np.bincount((found & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+            hit, times = np.unique((found & np.uint64(COUNTERS - 1)).astype(np.int32), return_counts=True)
+            total[hit] += times.astype(np.int32)
         packer = zstandard.ZstdCompressor(level=1)
         chunks = [packer.compress(c.tobytes()) for c in total.reshape(-1, COUNTER_CHUNK)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks)), pa.int32()), pa.array(chunks)], ["chunk", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor()
-        total = sum(np.frombuffer(unpack.decompress(c.as_py()), dtype=np.int64) for c in table["counts"])
+        total = np.zeros(COUNTER_CHUNK, dtype=np.int64)
+        for packed in table["counts"]:
+            total += np.frombuffer(unpack.decompress(packed.as_py()), dtype=np.int32)
+        total = np.minimum(total, (1 << 16) - 1).astype(np.uint16)
         return pa.table([table["chunk"][:1], pa.array([total.tobytes()])], ["chunk", "counts"])
 
     parts = map_batches(rows.select("text"), count, "chunk int, counts binary")
-    total = np.zeros((COUNTERS // COUNTER_CHUNK, COUNTER_CHUNK), dtype=np.int64)
+    total = np.zeros((COUNTERS // COUNTER_CHUNK, COUNTER_CHUNK), dtype=np.uint16)
     for chunk, counts in map_groups(parts, ["chunk"], add, "chunk int, counts binary").collect():
-        total[chunk] = np.frombuffer(counts, dtype=np.int64)
-    return np.minimum(total.ravel(), (1 << 31) - 1)
+        total[chunk] = np.frombuffer(counts, dtype=np.uint16)
+    return total.ravel()
 
 
 def _meetings(rows: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Sets that share a shingle of their prefixes: shingle, node, size, and the same of the list's first set."""
+    """Sets that share a shingle of their prefixes: shingle, node, size, room.
+
+    ``room`` counts the set's shingles from this one on, the rarest first.
+    """
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
     shared = rows.sparkSession.sparkContext.broadcast(counts)
@@ -124,14 +135,13 @@ def _meetings(rows: DataFrame, counts: np.ndarray) -> DataFrame:
             once[np.unique(nodes, return_index=True)[1]] = True
             place = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
             prefix = once[text] & (place <= sizes[text] - (3 * sizes[text] + 3) // 4)
+            extent = (sizes[text] << 32 | sizes[text] - place)[prefix]
             text, found = text[prefix], found[prefix]
             bucket = ((found >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             used, first = np.unique(bucket[order], return_index=True)
             payloads = [
-                packer.compress(
-                    np.array([len(own)]).tobytes() + found[own].tobytes() + nodes[text[own]].tobytes() + sizes[text[own]].tobytes()
-                )
+                packer.compress(b"".join(c.tobytes() for c in (np.array([len(own)]), found[own], nodes[text[own]], extent[own])))
                 for own in (np.split(order, first[1:]) if len(order) else [])
             ]
             yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(payloads, pa.binary())], ["bucket", "payload"])
@@ -142,22 +152,20 @@ def _meetings(rows: DataFrame, counts: np.ndarray) -> DataFrame:
         for packed in table["payload"]:
             raw = np.frombuffer(unpack.decompress(packed.as_py()), dtype=np.int64)
             parts.append(raw[1:].reshape(3, int(raw[0])))
-        shingle, node, size = np.concatenate(parts, axis=1)
+        shingle, node, extent = np.concatenate(parts, axis=1)
         order = np.lexsort((node, shingle))
-        shingle, node, size = shingle[order], node[order], size[order]
+        shingle, node, extent = shingle[order], node[order], extent[order]
         new = np.ones(len(node), dtype=bool)
         new[1:] = (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])
-        shingle, node, size = shingle[new], node[new], size[new]
+        shingle, node, extent = shingle[new], node[new], extent[new]
         begin = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
         members = np.diff(begin, append=len(shingle))
-        first = np.repeat(begin, members)
         met = np.repeat(members > 1, members)
-        columns = [c[met] for c in (shingle, node, size, node[first], size[first])]
-        return pa.table(columns, ["shingle", "node", "size", "first", "first_size"])
+        columns = [shingle, node, extent >> 32, extent & 0xFFFFFFFF]
+        return pa.table([c[met] for c in columns], ["shingle", "node", "size", "room"])
 
     payloads = map_batches(rows.select("text"), deal, "bucket int, payload binary")
-    schema = "shingle long, node long, size long, first long, first_size long"
-    return materialize(map_groups(payloads, ["bucket"], meet, schema))
+    return materialize(map_groups(payloads, ["bucket"], meet, "shingle long, node long, size long, room long"))
 
 
 def _links(pairs: DataFrame, holders: DataFrame, rows: DataFrame) -> DataFrame:
@@ -197,6 +205,17 @@ def _links(pairs: DataFrame, holders: DataFrame, rows: DataFrame) -> DataFrame:
     return materialize(map_batches(pairs.join(left, "a").join(right, "b"), compare, "a long, b long"))
 
 
+def _still_apart(meetings: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Meetings under shingles where more than one group meets, with the ``component`` of each set."""
+    if groups is None:
+        return meetings.withColumn("component", F.col("node"))
+    placed = meetings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = materialize(placed)
+    several = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    several = materialize(several.where("low < high").select("shingle"))
+    return materialize(placed.join(several, "shingle"))
+
+
 def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Size of each document's set of shingles and its group.
 
@@ -225,23 +244,24 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     holders = materialize(holder.select("node", "holder.*"))
     meetings = _meetings(rows, shingle_counts(rows))
 
-    # Each set against the one that it meets first most often, under a sample of its shingles.
-    alike = "4 * least({0}, {1}) >= 3 * greatest({0}, {1})"
-    tried = meetings.where("node <> first AND pmod(shingle, 4) = 0").where(alike.format("size", "first_size"))
-    tried = tried.groupBy("node", "first").count().groupBy("node").agg(F.max_by("first", F.struct("count", "first")).alias("b"))
-    tried = materialize(tried.withColumnRenamed("node", "a"))
-    links = _links(tried, holders, rows)
-    joined = components(links)
-
-    # All pairs that share a shingle, are of like size and still apart.
-    placed = meetings.select("shingle", "node", "size").join(joined, "node", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
-    apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = placed.join(materialize(apart.where("low < high").select("shingle")), "shingle")
-    one, two = apart.alias("x"), apart.alias("y")
-    rest = one.join(two, F.expr("x.shingle = y.shingle AND x.component < y.component")).where(alike.format("x.size", "y.size"))
-    rest = materialize(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    groups = components(links.union(_links(rest, holders, rows)))
+    # Each set against one of another group, picked anew for each shingle in every trial.
+    links, groups = None, None
+    for trial in range(TRIALS):
+        apart = _still_apart(meetings, groups)
+        apart = apart.withColumn("turn", F.xxhash64("component", F.lit(trial)))
+        least = apart.groupBy("shingle").agg(F.min(F.struct("turn", "component", "node", "size", "room")).alias("y"))
+        tried = apart.alias("x").join(materialize(least), "shingle").where("x.component <> y.component").where(ROOMY)
+        tried = tried.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).count()
+        tried = tried.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        found = _links(materialize(tried), holders, rows)
+        links = found if links is None else links.union(found)
+        groups = components(links)
+
+    # All pairs that share a shingle, could be similar and are still apart.
+    apart = _still_apart(meetings, groups)
+    pairs = apart.alias("x").join(apart.alias("y"), F.expr(f"x.shingle = y.shingle AND x.component < y.component AND {ROOMY}"))
+    pairs = materialize(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    groups = components(links.union(_links(pairs, holders, rows)))
 
     named = holders.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named.select("node", "component", "id", "mark"))
