@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quadra.functions.numbers import finite_or_null
-
 # Years a month date may carry; outside this span the month is unknown.
 MIN_YEAR = 1678
 MAX_YEAR = 2261
@@ -26,10 +24,12 @@ def month_from_parts(
     """First day (or, with ``month_end``, last day) of the month given by the parts.
 
     Missing parts (NULL or NaN) take the defaults; fractions truncate toward
-    zero.  Months outside 1-12 and years outside MIN_YEAR..MAX_YEAR give NULL.
+    zero.  Months outside 1-12 and years outside MIN_YEAR..MAX_YEAR give NULL, infinite ones too.
     """
-    y_raw = F.coalesce(finite_or_null(year), F.lit(float(default_year)))
-    m_raw = F.coalesce(finite_or_null(month), F.lit(float(default_month)))
+    y_raw, m_raw = (
+        F.when(c.isNull() | F.isnan(c), F.lit(float(default))).otherwise(c)
+        for c, default in ((_col(year).cast("double"), default_year), (_col(month).cast("double"), default_month))
+    )
     # trunc(v) lies in [lo, hi] exactly when v lies in [lo, hi + 1) for positive bounds;
     # testing the doubles keeps huge values away from the int cast.
     y_ok = (y_raw >= MIN_YEAR) & (y_raw < MAX_YEAR + 1)

@@ -194,7 +194,7 @@ def add_lags_rolling_chunked(
     rows = body.unionByName(heads)
 
     def lag_value(c: str, k: int) -> Column:
-        return F.when(F.col(f"_qid{k}") == F.col(id_col), F.col(f"_q{k}_{c}"))
+        return F.when(F.col(f"_qid{k}").eqNullSafe(F.col(id_col)), F.col(f"_q{k}_{c}"))
 
     new: list[Column] = []
     for c in base:

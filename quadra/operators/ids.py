@@ -17,26 +17,14 @@ from quadra.runtime import materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-# Key tables up to this many rows are numbered by one window in one task.
-SMALL_KEY_ROWS = 1_000_000
-
-
-def sorted_positions(
-    df: DataFrame, order: list[Column], pos_col: str, small_rows: int | None = None
-) -> DataFrame:
-    """Add ``pos_col``: the zero-based position of each row in ``order``.
+def sorted_positions(df: DataFrame, order: list[Column], pos_col: str) -> DataFrame:
+    """Add ``pos_col``: the zero-based position (bigint) of each row in ``order``.
 
     ``order`` must be a total order over ``df`` (unique sort keys), so the
-    positions are deterministic.  The rows are kept once; when their count is
-    at most ``small_rows`` one sorted window numbers them (a task bounded by
-    that check), otherwise the distributed numbering below is used.
+    positions are deterministic.
     """
-    small_rows = SMALL_KEY_ROWS if small_rows is None else small_rows
-    kept = materialize(df)
-    if kept.count() <= small_rows:
-        return kept.withColumn(pos_col, F.row_number().over(Window.orderBy(*order)) - 1)
     tagged = (
-        kept.orderBy(*order)
+        df.orderBy(*order)
         .withColumn("_qd_mid", F.monotonically_increasing_id())
         .withColumn("_qd_part", F.shiftright("_qd_mid", _LOCAL_BITS))
         .withColumn("_qd_local", F.col("_qd_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))

@@ -251,7 +251,7 @@ def quality_report(df: DataFrame) -> DataFrame:
     """
     flags = quality_flags()
     sums = _validity_columns(df).agg(
-        *[F.sum(F.when(c, 1).otherwise(0)).cast("long").alias(k) for k, c in flags.items()]
+        *[F.count_if(c).alias(k) for k, c in flags.items()]
     )
     repeats = (
         df.groupBy(*[F.col(c) for c in df.columns])

@@ -43,7 +43,6 @@ def exact_quantiles(
     qs: list[float],
     buckets: int = 1024,
     final_rows: int = 16_384,
-    max_passes: int = 12,
 ) -> dict[str, list[float | None]]:
     """Exact quantiles ``qs`` of each column (NULLs skipped); NULL for an empty column."""
     if isinstance(cols, list):
@@ -79,7 +78,7 @@ def exact_quantiles(
         for t in whole:
             found[t] = sorted_vals[t[0]][t[1]]
 
-    for _ in range(max_passes):
+    while True:  # every pass narrows each bracket to one of its buckets
         open_ = {t: b for t, b in wanted.items() if t not in found}
         for t, b in list(open_.items()):
             if b["lo"] == b["hi"]:
@@ -111,10 +110,6 @@ def exact_quantiles(
                     wanted[t] = {"lo": r["lo"], "hi": r["hi"], "below": below, "count": r["n"]}
                     break
                 below += r["n"]
-    else:
-        rest = {t: b for t, b in wanted.items() if t not in found}
-        if rest:
-            _resolve_small(spark, values, rest, found)
 
     out: dict[str, list[float | None]] = {}
     for i, name in enumerate(names):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quadra.operators import evaluation as E
 from quadra.operators import features as FT
 from quadra.operators import models as M
+from quadra.operators.ids import sorted_positions
 from quadra.operators.scaling import medians, robust_stats
 from quadra.plans import training as TR
 from quadra.plans import unit_jobs as U
@@ -29,7 +30,7 @@ UNIT_KEYS = ["line_no", "id", "date"]
 def _unit_split(spark: SparkSession, tables_dir: str) -> tuple[TR.SplitRows, list[str]]:
     feats = U.unit_features(U.unit_panel(spark, tables_dir))
     names = U.unit_feature_names(feats)
-    return TR.split_rows(feats, 0.8, bad_labels="fail"), names
+    return TR.split_rows(feats, 0.8, bad_labels="keep"), names
 
 
 # Scaling and imputation ------------------------------------------------------
@@ -211,8 +212,11 @@ def train_panel_job(
     fraction: float = 0.8,
     artifacts_dir: str | None = None,
     gbt_rounds: int = TR.DEFAULT_GBT_ROUNDS,
+    bad_labels: str = "fail",
 ) -> TR.RunResult:
-    """Train and evaluate on a supplied panel: a DataFrame, a CSV folder/file or a Parquet path.
+    """Train and evaluate on a supplied panel: a DataFrame, or the path of CSV or Parquet files.
+
+    The panel and the folder that ``build_panel_job`` gives can be passed as they are.
 
     Dates are parsed, ids are numbered by first appearance when missing, the
     target is derived when missing, features are built and the whole flow
@@ -221,17 +225,19 @@ def train_panel_job(
     """
     if isinstance(source, DataFrame):
         raw, order = source, "line_no"
-    elif source.endswith(".csv"):
+    elif spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(source).select("path").isEmpty():
         raw, order = read_panel_csv(spark, source), FILE_ORDER
     else:
         raw, order = spark.read.parquet(source), "line_no"
+    if order not in raw.columns:  # rows count in the order of their months, then of their other columns
+        raw = sorted_positions(raw, [F.col("date"), *[F.col(c) for c in raw.columns if c != "date"]], order)
     loaded = load_unit_panel(raw, order_col=order)
     feats = U.unit_features(loaded, order_col=order)
     names = FT.numeric_features(feats, [*U.NOT_FEATURES, order])
     keys = [order, "id", "date"]
     return TR.train_evaluate(
         spark, feats, names, keys, output_dir, fraction, gbt_rounds,
-        bad_labels="fail", artifacts_dir=artifacts_dir,
+        bad_labels=bad_labels, artifacts_dir=artifacts_dir,
     )
 
 
@@ -255,7 +261,7 @@ def saved_model_rescore_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload the saved winner in a new session and score the test rows from raw features."""
     run = unit_train_evaluate(spark, tables_dir)
     other = spark.newSession()
-    model = A.load_model(run.model_path)
+    model = A.load_model(run.model_path, other)
     feats = U.unit_features(U.unit_panel(other, tables_dir))
     names = U.unit_feature_names(feats)
     tested = read_report(other, f"{run.output_dir}/report", "predictions").select("line_no")

@@ -68,7 +68,7 @@ def split_rows(
 
     Labels at or below -1 have no logarithm: ``bad_labels="fail"`` raises,
     ``"set_aside"`` drops and counts them (after the cutoff is taken over
-    all rows).
+    all rows), ``"keep"`` leaves them in for work that needs no labels.
     """
     rows = materialize(feats)
     cut = SP.check_sides(SP.time_cutoff(rows, fraction))
@@ -76,7 +76,7 @@ def split_rows(
     n_bad = marked.filter(F.col(target) <= -1).count()
     if n_bad and bad_labels == "fail":
         raise M.LabelRangeError(f"{n_bad} rows have {target} <= -1, which has no log1p")
-    if n_bad:
+    if n_bad and bad_labels == "set_aside":
         marked = marked.filter(F.col(target) > -1)
     return SplitRows(M.with_log_label(marked, target), cut, n_bad)
 

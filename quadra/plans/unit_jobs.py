@@ -17,7 +17,7 @@ from quadra.sources.unit_panel import load_unit_panel
 
 ORDER = ["date", "line_no"]
 # Measures of the unit panel that get lag and moving-mean features, in this order.
-UNIT_BASE = ["preco_m2", "quartos", "banheiros", "vagas", "area_m2"]
+UNIT_BASE = ["preco_m2", "quartos", "suites", "banheiros", "vagas", "area_m2"]
 LOADED_COLS = [
     "line_no", "id", "date", "unidade", "preco", "area_m2", "quartos", "banheiros", "vagas", "preco_m2",
 ]

@@ -71,8 +71,10 @@ def save_model(model: PipelineModel, artifacts_dir: str, name: str) -> str:
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """The saved model, read in ``spark`` (by default the active session)."""
+    reader = PipelineModel.read()
+    return (reader.session(spark) if spark else reader).load(path)
 
 
 def spec_record(

@@ -9,6 +9,8 @@ are then parsed with their own schemas and flattened.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +25,7 @@ LISTING_FIELDS = [
 NUMERIC_FIELDS = ["preco", "area_m2", "quartos", "suites", "banheiros", "vagas", "ano", "mes"]
 GEO_SCHEMA = "uf string, cidade string, coords struct<lat: string, lon: string>"
 CORRUPT = "_corrupt_record"
-_STRICT = {"allowSingleQuotes": "false", "allowNumericLeadingZeros": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNumericLeadingZeros": "false", "allowNonNumericNumbers": "false"}
 
 
 def _top_schema() -> T.StructType:
@@ -34,7 +36,7 @@ def _top_schema() -> T.StructType:
 
 
 def _trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def classify_lines(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -48,9 +50,11 @@ def classify_lines(df: DataFrame, payload: str = "payload") -> DataFrame:
     t = _trimmed(p)
     opts = {**_STRICT, "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
     obj = F.from_json(p, _top_schema(), opts)
-    # Wrapping the line as a member value checks that the whole line is one JSON value.
+    # A whole line is one JSON value if it can stand both as a member and as the only element of an
+    # array: no line closes both wrappers early.
     wrapped = F.from_json(F.concat(F.lit('{"v":'), p, F.lit("}")), "v string", _STRICT)
-    valid = wrapped.getField("v").isNotNull() | (t == "null")
+    listed = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", _STRICT)
+    valid = (wrapped.getField("v").isNotNull() & (F.size(listed) == 1)) | (t == "null")
     is_object = valid & t.startswith("{") & obj.isNotNull() & obj.getField(CORRUPT).isNull()
     reason = (
         F.when(p.isNull() | (t == ""), F.lit("empty"))
@@ -116,15 +120,24 @@ def flatten_nested(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*walk([], df.schema))
 
 
+def _is_object(line: str) -> bool:
+    try:
+        return isinstance(json.loads(line.lstrip("\ufeff")), dict)
+    except ValueError:
+        return False
+
+
 def read_json_listings(
     spark: SparkSession, path: str, multiline: bool | None = None, sep: str = "_"
 ) -> DataFrame:
     """Read a JSON document of listing records (or JSON Lines) and flatten nested fields.
 
-    A single multi-line document cannot be split, so it is one task; folders
-    of JSON Lines files are read in parallel.
+    Without ``multiline``, a first line that is a JSON object of its own tells
+    JSON Lines from a document.  A single document cannot be split, so it is
+    one task; JSON Lines files are read in parallel.
     """
     if multiline is None:
-        multiline = not path.endswith(".jsonl")
+        line = spark.read.text(path).where("trim(value) <> ''").first()
+        multiline = line is None or not _is_object(line[0])
     df = spark.read.option("multiLine", multiline).option("mode", "PERMISSIVE").json(path)
     return flatten_nested(df, sep)

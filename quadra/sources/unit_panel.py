@@ -18,6 +18,8 @@ from quadra.operators.ids import attach_codes, first_seen_codes
 ID_SOURCES = ["bairro", "ID", "unidade"]
 # Column-metadata key holding an upper bound on the rows of any one id.
 MAX_ROWS_PER_ID = "max_rows_per_id"
+# Columns that are numbers even when they arrive as text.
+MEASURES = {"preco_m2", "preco", "area_m2", "quartos", "suites", "banheiros", "vagas"}
 # Text columns that are keys, never measures.
 KEY_TEXT = {"bairro", "ID_source", "unidade"}
 
@@ -46,8 +48,8 @@ def parse_dates(c: str, fmt: str = "yyyy-MM-dd") -> F.Column:
 def _measure(df: DataFrame, name: str) -> F.Column:
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.StringType):
-        return number_from_text(name)
-    return finite_or_null(name)
+        return number_from_text(name) if name in MEASURES else F.col(name)
+    return finite_or_null(name) if isinstance(dtype, T.NumericType) else F.col(name)
 
 
 def load_unit_panel(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quadra.sources.tables import table_path
+
 
 def parquet_stream(
     spark: SparkSession,
@@ -24,6 +26,15 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream table ``name`` of a folder, stored as one file or as a folder of part files."""
+    path = table_path(tables_dir, name)
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").first()
+    if parts is not None and not parts["path"].rstrip("/").endswith(f"/{name}.parquet"):
+        return parquet_stream(spark, path)
+    return parquet_stream(spark, tables_dir, f"{name}.parquet")
+
+
 def run_snapshot_stream(
     aggregate: DataFrame, snapshot_dir: str, checkpoint_dir: str, until_caught_up: bool = True
 ) -> StreamingQuery:

@@ -38,4 +38,4 @@ def test_all_lag_features_share_one_window(spark, small_dir):
 def test_metrics_stay_in_the_jvm(spark, small_dir):
     preds = E.predictions_table(read_table(spark, small_dir, "forecasts"), ["id"])
     plan = _plan(E.metrics_by_month(preds))
-    assert "EvalPython" not in plan and "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
+    assert "EvalPython" not in plan and ("BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan)
