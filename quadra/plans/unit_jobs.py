@@ -17,7 +17,9 @@ from quadra.sources.unit_panel import load_unit_panel
 
 ORDER = ["date", "line_no"]
 # Measures of the unit panel that get lag and moving-mean features, in this order.
-UNIT_BASE = ["preco_m2", "quartos", "suites", "banheiros", "vagas", "area_m2"]
+UNIT_BASE = ["preco_m2", "quartos", "banheiros", "vagas", "area_m2"]
+# The same for any supplied panel, which may have more.
+SUPPLIED_BASE = ["preco_m2", "quartos", "suites", "banheiros", "vagas", "area_m2"]
 LOADED_COLS = [
     "line_no", "id", "date", "unidade", "preco", "area_m2", "quartos", "banheiros", "vagas", "preco_m2",
 ]
@@ -43,7 +45,7 @@ def unit_features_all(
     """
     cols = [order_col if c == "line_no" else c for c in LOADED_COLS if c in loaded.columns or c == "line_no"]
     extra = [c for c in loaded.columns if c not in cols]
-    base = [c for c in UNIT_BASE if c in loaded.columns]
+    base = [c for c in SUPPLIED_BASE if c in loaded.columns]
     return FT.lag_features(
         loaded.select(*cols, *extra), "id", ["date", order_col], base, include_current=include_current
     )
