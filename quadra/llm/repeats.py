@@ -30,6 +30,8 @@ WIDTH = LENGTH + STARTS - 1
 BUCKET_BYTES = 3 << 20
 #: Text that is cut into strings at once.
 BLOCK_BYTES = 4 << 20
+#: Strings that are turned into spans at once.
+ROWS_AT_ONCE = 50_000
 LAST_ID = (1 << 63) - 1
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -100,24 +102,29 @@ def _least_owners(strings: np.ndarray, starts: np.ndarray, owners: np.ndarray) -
     return least
 
 
-def _repeats(ids: np.ndarray, at: np.ndarray, starts: np.ndarray, flat: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, first byte and end of the parts of strings that start in a document with a smaller id."""
-    strings = np.zeros((len(ids), WIDTH), dtype=np.uint8)
+def _padded(starts: np.ndarray, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Strings as rows aligned to the right, and a hash of each whole string."""
+    strings = np.zeros((len(starts), WIDTH), dtype=np.uint8)
     strings[np.arange(WIDTH) >= WIDTH - (starts + LENGTH - 1)[:, None]] = flat
     whole = starts.astype(np.uint64)
     for column in range(WIDTH):
         whole = whole * _ODD + _BYTE_CODES[strings[:, column]]
-    _, kept, string = np.unique(whole, return_index=True, return_inverse=True)
-    owners = np.full(len(kept), LAST_ID)
-    np.minimum.at(owners, string, ids)
-    least = _least_owners(strings[kept], starts[kept], owners)
-    again = least[string] < ids[:, None]
-    again &= np.arange(STARTS) >= STARTS - starts[:, None]
-    edges = np.diff(again.astype(np.int8), axis=1, prepend=0, append=0)
-    row, begin = np.nonzero(edges == 1)
-    _, end = np.nonzero(edges == -1)
-    shift = at[row] - (STARTS - starts[row])
-    return row, shift + begin, shift + end - 1 + LENGTH
+    return strings, whole
+
+
+def _repeats(
+    ids: np.ndarray, at: np.ndarray, starts: np.ndarray, string: np.ndarray, least: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, first byte and end of the parts that start in a document with a smaller id, some rows at a time."""
+    for first in range(0, len(ids), ROWS_AT_ONCE):
+        part = slice(first, first + ROWS_AT_ONCE)
+        again = least[string[part]] < ids[part, None]
+        again &= np.arange(STARTS) >= STARTS - starts[part, None]
+        edges = np.diff(again.astype(np.int8), axis=1, prepend=0, append=0)
+        row, begin = np.nonzero(edges == 1)
+        _, end = np.nonzero(edges == -1)
+        shift = at[part][row] - (STARTS - starts[part][row])
+        yield row + first, shift + begin, shift + end - 1 + LENGTH
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -158,17 +165,30 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def find(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor()
         columns: list[list[np.ndarray]] = [[], [], [], [], []]
+        distinct: list[tuple[np.ndarray, ...]] = []
         for packed in table["payload"]:
             raw = unpack.decompress(packed.as_py())
             n, at = int(np.frombuffer(raw, np.int64, 1)[0]), 8
             for k, kind in enumerate((np.int64, np.int64, np.int32, np.uint8)):
                 values = np.frombuffer(raw, kind, n, at)
-                columns[k].append(np.cumsum(values) if k == 0 else values)
                 at += values.nbytes
-            columns[4].append(np.frombuffer(raw, np.uint8, offset=at))
-        ids, marks, first, starts, flat = (np.concatenate(c) for c in columns)
-        row, begin, end = _repeats(ids, first.astype(np.int64), starts.astype(np.int64), flat)
-        return pa.table([pa.array(ids[row]), pa.array(marks[row]), pa.array(begin << 32 | end)], ["id", "mark", "span"])
+                columns[k].append(np.cumsum(values) if k == 0 else values.astype(np.int64) if k == 3 else values.copy())
+            strings, whole = _padded(columns[3][-1], np.frombuffer(raw, np.uint8, offset=at))
+            columns[4].append(whole)
+            found, kept = np.unique(whole, return_index=True)
+            distinct.append((found, strings[kept], columns[3][-1][kept]))
+        ids, marks, first, starts, whole = (np.concatenate(c) for c in columns)
+        found, strings, lengths = (np.concatenate(c) for c in zip(*distinct, strict=True))
+        found, kept = np.unique(found, return_index=True)
+        string = np.searchsorted(found, whole).astype(np.int32)
+        owners = np.full(len(found), LAST_ID)
+        np.minimum.at(owners, string, ids)
+        least = _least_owners(strings[kept], lengths[kept], owners)
+        rows = [
+            pa.table([pa.array(ids[row]), pa.array(marks[row]), pa.array(begin << 32 | end)], ["id", "mark", "span"])
+            for row, begin, end in _repeats(ids, first.astype(np.int64), starts, string, least)
+        ]
+        return pa.concat_tables(rows)
 
     strings = map_batches(docs.select("id", "mark", "text"), cut, "bucket int, payload binary")
     return map_groups(strings, ["bucket"], find, "id long, mark long, span long")
