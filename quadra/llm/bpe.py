@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from quadra.llm.python_tasks import map_batches
-from quadra.llm.tokens import KEPT_LENGTH, KEPT_WORDS, WORDS, slices
+from quadra.llm.tokens import KEPT_LENGTH, WORDS, slices
 
 #: How the byte-level vocabularies split a text into words, each encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -81,6 +81,8 @@ SELECT word, string_agg(piece, '' ORDER BY pos) AS text FROM letters JOIN vocabu
 
 #: Bytes from which a word is a very long one, and rounds of one query.
 LONG_WORD, LONG_ROUNDS = 200, 16
+#: Words of one query, text encoded at once, and words that a worker keeps.
+QUERY_WORDS, BLOCK_BYTES, KEPT = 10_000, 1_000_000, 250_000
 
 _CODERS: dict[int, SqlBpe] = {}
 
@@ -142,14 +144,15 @@ class SqlBpe:
             (CONTRACT_ALL, LONG_ROUNDS, [w for w in rest if len(raw[w]) >= LONG_WORD]),
         ):
             if own:
-                ids = self._contract([self.letters[np.frombuffer(raw[w], "u1")] for w in own], query, rounds)
-                found |= {w: i.astype("<u4").tobytes() for w, i in zip(own, ids, strict=True)}
+                for part in (own[i : i + QUERY_WORDS] for i in range(0, len(own), QUERY_WORDS)):
+                    ids = self._contract([self.letters[np.frombuffer(raw[w], "u1")] for w in part], query, rounds)
+                    found |= {w: i.astype("<u4").tobytes() for w, i in zip(part, ids, strict=True)}
         return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text; a null text has none."""
         runs = [WORDS.findall(t) if t else [] for t in texts]
-        if len(self.known) > KEPT_WORDS:
+        if len(self.known) > KEPT:
             self.known.clear()
         new = {r: self.pattern.findall(r) for r in set(chain.from_iterable(runs)) if r not in self.known}
         words = self.encode_words(list(set(chain.from_iterable(new.values()))))
@@ -167,7 +170,7 @@ class SqlBpe:
             ids = np.frombuffer(flat, dtype="<u4")
             cuts = [0, *(4 * np.flatnonzero(self.starts[ids])).tolist(), len(flat)]
             runs.append([flat[a:b] for a, b in zip(cuts, cuts[1:], strict=False)])
-        if len(self.pieces) > KEPT_WORDS:
+        if len(self.pieces) > KEPT:
             self.pieces.clear()
         new = [r for r in set(chain.from_iterable(runs)) if r and r not in self.pieces]
         self.pieces[b""] = b""
@@ -203,7 +206,7 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value, pattern)
-        for block in (b for batch in batches for b in slices(batch, "text")):
+        for block in (b for batch in batches for b in slices(batch, "text", BLOCK_BYTES)):
             tokens = coder.encode(block["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([block["doc_id"], _id_lists(tokens)], ["doc_id", "ids"])
 
