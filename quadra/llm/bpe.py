@@ -27,34 +27,45 @@ from quadra.llm.tokens import KEPT_LENGTH, WORDS, slices
 #: How the byte-level vocabularies split a text into words, each encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Contracts one pair of each word a round: the leftmost of the lowest rank.
+#: Contracts one pair of each word a round: the leftmost of the lowest rank.  A token knows the
+#: one after it; ``pair`` holds the rank and the places (under 256) of the two, so its least one is
+#: next.  Only tokens that a round changed (``fresh``, else null) look their pair up anew.
 CONTRACT_LEFTMOST = """
-WITH RECURSIVE tokens(round, word, pos, id, rank, next_pos) AS (
-    SELECT 0, word, pos, t.id, m.rank, next_pos
+WITH RECURSIVE tokens(round, word, pos, id, next_pos, next_id, pair) AS (
+    SELECT 0, word, pos, t.id, next_pos, next_id, m.rank * 65536 + pos * 256 + next_pos
     FROM (SELECT *, lead(id) OVER w AS next_id, lead(pos) OVER w AS next_pos
           FROM letters WINDOW w AS (PARTITION BY word ORDER BY pos)) t
-    LEFT JOIN merges m ON t.id = m.first AND t.next_id = m.second
+    LEFT JOIN merges m ON t.id * 4294967296 + t.next_id = m.both
   UNION ALL
-    SELECT round, word, pos, t.id, m.rank, next_pos
-    FROM (SELECT round + 1 AS round, word, pos, id, lead(id) OVER w AS next_id, lead(pos) OVER w AS next_pos
-          FROM (SELECT round, t.word, t.pos, CASE WHEN t.pos = pair.pos THEN pair.rank ELSE id END AS id
+    SELECT round, word, pos, t.id, next_pos, next_id,
+           CASE WHEN fresh IS NULL THEN pair ELSE m.rank * 65536 + pos * 256 + next_pos END
+    FROM (SELECT *, CASE WHEN changed THEN id * 4294967296 + next_id END AS fresh,
+                 CASE WHEN NOT changed THEN old END AS pair
+          FROM (SELECT t.round + 1 AS round, t.word, t.pos, t.pair AS old,
+                       t.pos = joined.pos OR coalesce(t.next_pos = joined.pos, false) AS changed,
+                       CASE WHEN t.pos = joined.pos THEN joined.id ELSE t.id END AS id,
+                       CASE WHEN t.pos = joined.pos THEN joined.next_pos ELSE t.next_pos END AS next_pos,
+                       CASE WHEN t.pos = joined.pos THEN joined.next_id
+                            WHEN t.next_pos = joined.pos THEN joined.id ELSE t.next_id END AS next_id
                 FROM tokens t
-                JOIN (SELECT word, min({'rank': rank, 'pos': pos, 'second': next_pos}) AS pair
-                      FROM tokens WHERE rank IS NOT NULL GROUP BY word) p
-                ON t.word = p.word AND t.pos <> pair.second
-                WHERE round < $rounds)
-          WINDOW w AS (PARTITION BY word ORDER BY pos)) t
-    LEFT JOIN merges m ON t.id = m.first AND t.next_id = m.second
+                JOIN (SELECT word, least.pair // 65536 AS id, least.pair // 256 % 256 AS pos,
+                             gone.pos AS gone, gone.next_pos, gone.next_id
+                      FROM (SELECT word, min(pair) AS pair FROM tokens WHERE pair IS NOT NULL GROUP BY word) least
+                      JOIN tokens gone USING (word)
+                      WHERE gone.pos = least.pair % 256) joined
+                ON t.word = joined.word AND t.pos <> joined.gone
+                WHERE t.round < $rounds)) t
+    LEFT JOIN merges m ON fresh = m.both
 )
-SELECT word, list(id ORDER BY pos) AS ids, any_value(round) AS rounds
+SELECT word, id, round
 FROM tokens JOIN (SELECT word, max(round) AS round FROM tokens GROUP BY word) USING (word, round)
-GROUP BY word
+ORDER BY word, pos
 """
 
 #: The same for very long words: from the left, all pairs of the lowest rank that do not overlap.
 CONTRACT_ALL = """
 WITH RECURSIVE tokens(round, word, pos, id) AS (
-    SELECT 0, word, pos, id FROM letters
+    SELECT 0, word, pos, id::BIGINT FROM letters
   UNION ALL
     SELECT round + 1, word, pos, CASE WHEN joined THEN rank ELSE id END
     FROM (SELECT *, lag(joined) OVER w AS gone
@@ -64,15 +75,15 @@ WITH RECURSIVE tokens(round, word, pos, id) AS (
                       FROM (SELECT *, lead(id) OVER w AS next_id, row_number() OVER w AS place
                             FROM tokens WHERE round < $rounds
                             WINDOW w AS (PARTITION BY word ORDER BY pos)) t
-                      LEFT JOIN merges m ON t.id = m.first AND t.next_id = m.second)
+                      LEFT JOIN merges m ON t.id * 4294967296 + t.next_id = m.both)
                 WHERE least IS NOT NULL
                 WINDOW w AS (PARTITION BY word ORDER BY pos))
           WINDOW w AS (PARTITION BY word ORDER BY pos))
     WHERE gone IS NOT TRUE
 )
-SELECT word, list(id ORDER BY pos) AS ids, any_value(round) AS rounds
+SELECT word, id, round
 FROM tokens JOIN (SELECT word, max(round) AS round FROM tokens GROUP BY word) USING (word, round)
-GROUP BY word
+ORDER BY word, pos
 """
 
 DECODE = """
@@ -82,7 +93,7 @@ SELECT word, string_agg(piece, '' ORDER BY pos) AS text FROM letters JOIN vocabu
 #: Bytes from which a word is a very long one, and rounds of one query.
 LONG_WORD, LONG_ROUNDS = 200, 16
 #: Words of one query, text encoded at once, and words that a worker keeps.
-QUERY_WORDS, BLOCK_BYTES, KEPT = 10_000, 1_000_000, 250_000
+QUERY_WORDS, BLOCK_BYTES, KEPT = 20_000, 2_000_000, 250_000
 
 _CODERS: dict[int, SqlBpe] = {}
 
@@ -97,15 +108,15 @@ class SqlBpe:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.pattern = ranks, regex.compile(pattern)
-        self.letters = np.array([ranks[bytes([i])] for i in range(256)], dtype="i4")
+        self.letters = np.array([ranks[bytes([i])] for i in range(256)], dtype="<u4")
         pairs = [
-            (ranks[t[:i]], ranks[t[i:]], rank)
+            (ranks[t[:i]] << 32 | ranks[t[i:]], rank)
             for t, rank in ranks.items()
             for i in range(1, len(t))
             if t[:i] in ranks and t[i:] in ranks
         ]
         self.db = duckdb.connect(config={"threads": 1})
-        merges = pa.table([pa.array(c, pa.int32()) for c in zip(*pairs, strict=True)], ["first", "second", "rank"])
+        merges = pa.table([pa.array(c, pa.int64()) for c in zip(*pairs, strict=True)], ["both", "rank"])
         pieces = [t.decode("latin-1") for t in ranks]  # a character for each byte: SQL text holds any piece
         vocabulary = pa.table([pa.array(ranks.values(), pa.int32()), pa.array(pieces)], ["id", "piece"])
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
@@ -116,22 +127,27 @@ class SqlBpe:
         self.known: dict[str, bytes] = {}
         self.pieces: dict[bytes, bytes] = {}
 
-    def _rows(self, words: list[np.ndarray]) -> None:
-        lengths = np.array([len(w) for w in words])
+    def _rows(self, words: list[bytes]) -> None:
+        """Fills the table ``letters`` with the ids of words or runs."""
+        lengths = np.fromiter(map(len, words), "i8", len(words)) // 4
         pos = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         word = np.repeat(np.arange(len(words)), lengths)
-        columns = [pa.array(c.astype("i4")) for c in (word, pos, np.concatenate(words))]
+        columns = [pa.array(c.astype("i8")) for c in (word, pos, np.frombuffer(b"".join(words), "<u4"))]
         self.db.register("letters", pa.table(columns, ["word", "pos", "id"]))
 
-    def _contract(self, words: list[np.ndarray], query: str, rounds: int) -> list[np.ndarray]:
-        """Ids of words given as tokens of single bytes."""
+    def _contract(self, words: list[bytes], query: str, rounds: int) -> list[bytes]:
+        """Ids of words given as ids of their single bytes."""
         out, left = list(words), np.arange(len(words))
         while len(left):
             self._rows([out[i] for i in left])
             found = self.db.sql(query.replace("$rounds", str(rounds))).to_arrow_table()
-            for word, ids in zip(found["word"].to_pylist(), found["ids"].to_pylist(), strict=True):
-                out[left[word]] = np.array(ids, dtype="<u4")
-            left = left[found["word"].to_numpy()[found["rounds"].to_numpy() == rounds]]
+            word, ids, last = (found[c].to_numpy() for c in ("word", "id", "round"))
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            place = left[word[first]]
+            flat, ends = ids.astype("<u4").tobytes(), [*(4 * first).tolist(), 4 * len(ids)]
+            for i, a, b in zip(place.tolist(), ends, ends[1:], strict=False):
+                out[i] = flat[a:b]
+            left = place[last[first] == rounds]
         return out
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
@@ -145,8 +161,8 @@ class SqlBpe:
         ):
             if own:
                 for part in (own[i : i + QUERY_WORDS] for i in range(0, len(own), QUERY_WORDS)):
-                    ids = self._contract([self.letters[np.frombuffer(raw[w], "u1")] for w in part], query, rounds)
-                    found |= {w: i.astype("<u4").tobytes() for w, i in zip(part, ids, strict=True)}
+                    letters = [self.letters[np.frombuffer(raw[w], "u1")].tobytes() for w in part]
+                    found |= zip(part, self._contract(letters, query, rounds), strict=True)
         return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -175,7 +191,7 @@ class SqlBpe:
         new = [r for r in set(chain.from_iterable(runs)) if r and r not in self.pieces]
         self.pieces[b""] = b""
         if new:
-            self._rows([np.frombuffer(r, dtype="<u4") for r in new])
+            self._rows(new)
             found = self.db.sql(DECODE).to_arrow_table()
             for word, text in zip(found["word"].to_pylist(), found["text"].to_pylist(), strict=True):
                 self.pieces[new[word]] = text.encode("latin-1")
@@ -195,12 +211,19 @@ def _coder(content: bytes, pattern: str) -> SqlBpe:
 
 
 def encode_documents(
-    docs: DataFrame, ranks: bytes, *, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN
+    docs: DataFrame,
+    ranks: bytes,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    pattern: str = SPLIT_PATTERN,
+    decode: bool = False,
 ) -> DataFrame:
-    """Token ids of each document: doc_id, ids (array of int).
+    """Token ids of each document: doc_id, ids (array of int), with ``decode`` also decoded.
 
     Null and empty texts have no ids.  Every row gives a row, repeats
     included; other columns are ignored.  Rows are encoded where they are read.
+    ``decoded`` is what ``decode_documents`` adds, by the same worker in the same pass.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -208,10 +231,11 @@ def encode_documents(
         coder = _coder(shared.value, pattern)
         for block in (b for batch in batches for b in slices(batch, "text", BLOCK_BYTES)):
             tokens = coder.encode(block["text"].to_pylist())
-            yield pa.RecordBatch.from_arrays([block["doc_id"], _id_lists(tokens)], ["doc_id", "ids"])
+            coded = pa.RecordBatch.from_arrays([block["doc_id"], _id_lists(tokens)], ["doc_id", "ids"])
+            yield _with_texts(coder, coded) if decode else coded
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return map_batches(rows, encode, "doc_id long, ids array<int>")
+    return map_batches(rows, encode, "doc_id long, ids array<int>" + ", decoded binary" * decode)
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes, *, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -221,16 +245,20 @@ def decode_documents(encoded: DataFrame, ranks: bytes, *, pattern: str = SPLIT_P
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value, pattern)
         for batch in batches:
-            ids = batch["ids"]
-            ends = 4 * (ids.offsets.to_numpy() - ids.offsets[0].as_py())
-            flat = ids.flatten().to_numpy().astype("<u4").tobytes()
-            texts = coder.decode([flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)])
-            columns = [*batch.columns, pa.array(texts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "decoded"])
+            yield _with_texts(coder, batch)
 
     return map_batches(encoded, decode, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
 
 
+def _with_texts(coder: SqlBpe, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch with the texts that its ``ids`` stand for."""
+    ids = batch["ids"]
+    ends = 4 * (ids.offsets.to_numpy() - ids.offsets[0].as_py())
+    flat = ids.flatten().to_numpy().astype("<u4").tobytes()
+    texts = coder.decode([flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)])
+    return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+
+
 def _id_lists(tokens: list[bytes]) -> pa.ListArray:
     ends = np.cumsum([0, *(len(t) // 4 for t in tokens)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(tokens), dtype="<i4")))

@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadra.llm.bpe import decode_documents, encode_documents
+from quadra.llm.bpe import encode_documents
 from quadra.llm.fingerprints import fingerprint_edits
 from quadra.llm.packing import pack_documents
 from quadra.llm.repeats import remove_repeats
@@ -30,7 +30,7 @@ from quadra.sources.tables import read_table
 def encode_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encodes every document, decodes the ids, and digests both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    coded = decode_documents(encode_documents(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    coded = encode_documents(read_table(spark, tables_dir, "documents"), ranks, decode=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
