@@ -104,7 +104,7 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class SqlBpe:
-    """Encodes and decodes with one vocabulary; keeps the words and tokens runs that it has met."""
+    """Encodes and decodes with one vocabulary; keeps the words that it has met."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.pattern = ranks, regex.compile(pattern)
@@ -122,24 +122,20 @@ class SqlBpe:
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
             self.db.register("source", table)
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM source")
-        self.starts = np.zeros(max(ranks.values()) + 1, dtype=bool)  # tokens that begin with a space
-        self.starts[[rank for t, rank in ranks.items() if t[:1] == b" "]] = True
         self.known: dict[str, bytes] = {}
-        self.pieces: dict[bytes, bytes] = {}
-
-    def _rows(self, words: list[bytes]) -> None:
-        """Fills the table ``letters`` with the ids of words or runs."""
-        lengths = np.fromiter(map(len, words), "i8", len(words)) // 4
-        pos = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        word = np.repeat(np.arange(len(words)), lengths)
-        columns = [pa.array(c.astype("i8")) for c in (word, pos, np.frombuffer(b"".join(words), "<u4"))]
+
+    def _rows(self, lengths: np.ndarray, ids: np.ndarray) -> None:
+        """Fills the table ``letters`` with the ids of words of these lengths."""
+        pos = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        word = np.repeat(np.arange(len(lengths)), lengths)
+        columns = [pa.array(c.astype("i8")) for c in (word, pos, ids)]
         self.db.register("letters", pa.table(columns, ["word", "pos", "id"]))
 
     def _contract(self, words: list[bytes], query: str, rounds: int) -> list[bytes]:
-        """Ids of words given as ids of their single bytes."""
-        out, left = list(words), np.arange(len(words))
+        """Ids of words, as little-endian 32-bit numbers."""
+        out, left = [b""] * len(words), np.arange(len(words))
+        self._rows(np.fromiter(map(len, words), "i8"), self.letters[np.frombuffer(b"".join(words), "u1")])
         while len(left):
-            self._rows([out[i] for i in left])
             found = self.db.sql(query.replace("$rounds", str(rounds))).to_arrow_table()
             word, ids, last = (found[c].to_numpy() for c in ("word", "id", "round"))
             first = np.flatnonzero(np.diff(word, prepend=-1))
@@ -148,6 +144,9 @@ class SqlBpe:
             for i, a, b in zip(place.tolist(), ends, ends[1:], strict=False):
                 out[i] = flat[a:b]
             left = place[last[first] == rounds]
+            if len(left):
+                again = [out[i] for i in left]
+                self._rows(np.fromiter(map(len, again), "i8") // 4, np.frombuffer(b"".join(again), "<u4"))
         return out
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
@@ -161,8 +160,7 @@ class SqlBpe:
         ):
             if own:
                 for part in (own[i : i + QUERY_WORDS] for i in range(0, len(own), QUERY_WORDS)):
-                    letters = [self.letters[np.frombuffer(raw[w], "u1")].tobytes() for w in part]
-                    found |= zip(part, self._contract(letters, query, rounds), strict=True)
+                    found |= zip(part, self._contract([raw[w] for w in part], query, rounds), strict=True)
         return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -179,26 +177,13 @@ class SqlBpe:
                 del self.known[r]
         return out
 
-    def decode(self, texts: list[bytes]) -> list[bytes]:
-        """The bytes of each text, from its ids.  Runs of tokens up to the next space are decoded once."""
-        runs = []
-        for flat in texts:
-            ids = np.frombuffer(flat, dtype="<u4")
-            cuts = [0, *(4 * np.flatnonzero(self.starts[ids])).tolist(), len(flat)]
-            runs.append([flat[a:b] for a, b in zip(cuts, cuts[1:], strict=False)])
-        if len(self.pieces) > KEPT:
-            self.pieces.clear()
-        new = [r for r in set(chain.from_iterable(runs)) if r and r not in self.pieces]
-        self.pieces[b""] = b""
-        if new:
-            self._rows(new)
-            found = self.db.sql(DECODE).to_arrow_table()
-            for word, text in zip(found["word"].to_pylist(), found["text"].to_pylist(), strict=True):
-                self.pieces[new[word]] = text.encode("latin-1")
-        out = [b"".join(map(self.pieces.__getitem__, r)) for r in runs]
-        for r in new:
-            if len(r) > 4 * KEPT_LENGTH:
-                del self.pieces[r]
+    def decode(self, lengths: np.ndarray, ids: np.ndarray) -> list[bytes]:
+        """The bytes of texts, from the number of ids of each and all their ids."""
+        out = [b""] * len(lengths)
+        self._rows(lengths, ids)
+        found = self.db.sql(DECODE).to_arrow_table()
+        for place, text in zip(found["word"].to_pylist(), found["text"].to_pylist(), strict=True):
+            out[place] = text.encode("latin-1")
         return out
 
 
@@ -252,10 +237,7 @@ def decode_documents(encoded: DataFrame, ranks: bytes, *, pattern: str = SPLIT_P
 
 def _with_texts(coder: SqlBpe, batch: pa.RecordBatch) -> pa.RecordBatch:
     """A batch with the texts that its ``ids`` stand for."""
-    ids = batch["ids"]
-    ends = 4 * (ids.offsets.to_numpy() - ids.offsets[0].as_py())
-    flat = ids.flatten().to_numpy().astype("<u4").tobytes()
-    texts = coder.decode([flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)])
+    texts = coder.decode(np.diff(batch["ids"].offsets.to_numpy()), batch["ids"].flatten().to_numpy())
     return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
 
