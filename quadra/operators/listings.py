@@ -11,6 +11,8 @@ small aggregate, never from raw rows again.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -281,3 +283,33 @@ def quarantine(df: DataFrame, keep: list[str]) -> DataFrame:
         .select(*keep, quarantine_reason().alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
+
+
+def offer_mix(df: DataFrame) -> DataFrame:
+    """Rows and shares of sale, rent and other offers per ``portal`` and month of ``scraped_at``."""
+    sale = F.coalesce(offer_matches("finalidade", SALE), F.lit(False))
+    rent = F.coalesce(offer_matches("finalidade", RENT), F.lit(False))
+    classes = {"share_sale": sale, "share_rent": rent, "share_unmatched": ~(sale | rent)}
+    return df.groupBy("portal", F.date_format("scraped_at", "yyyy-MM").alias("mes")).agg(
+        F.count("*").alias("n_rows"), *[F.avg(c.cast("int")).alias(name) for name, c in classes.items()]
+    )
+
+
+def main_names(codes: DataFrame) -> DataFrame:
+    """Adds the main spelling of each name's place (``main_bairro``, ``main_id``) to a dictionary.
+
+    Names are one place if they differ only in case, surrounding white space
+    or accent encoding.  The spelling with the most rows is the main one, on a
+    tie the first by code point.  The NULL name is left out.
+    """
+
+    @F.arrow_udf("string")
+    def composed(names: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(names, form="NFC")
+
+    places = materialize(codes.where(F.col(NAME_COL).isNotNull()).withColumn("place", composed(strip_lower(NAME_COL))))
+    best = F.min(F.struct((-F.col("n_rows")).alias("turn"), F.col(NAME_COL).alias("name"), F.col("id")))
+    main = places.groupBy("place").agg(best.alias("main"))
+    return places.join(main, "place").select(
+        NAME_COL, "id", "n_rows", F.col("main.name").alias("main_bairro"), F.col("main.id").alias("main_id")
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quadra.plans import sql_snippets as S
 from quadra.plans.listing_jobs import build_panel_job
-from quadra.runtime import fresh_output_dir
-from quadra.sources.json_listings import classify_lines, listing_columns
+from quadra.runtime import fresh_output_dir, materialize
+from quadra.sources.json_listings import classify_lines, document_listings, flatten_nested, listing_columns
 from quadra.sources.tables import read_table
 
 
@@ -92,3 +92,45 @@ def json_sale_panel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_output_dir(spark, "json_sale_panel")
     accepted, _ = ingest(spark, tables_dir, out)
     return build_panel_job(spark, accepted, f"{out}/panel_output")
+
+
+JSON_DOCUMENT_SCAN_SQL = f"""
+WITH documents AS (
+  SELECT CASE WHEN json_valid(content) THEN
+           CASE json_type(content) WHEN 'OBJECT' THEN [CAST(content AS JSON)]
+                                   WHEN 'ARRAY' THEN json_extract(content, '$[*]') END END AS items
+  FROM listing_documents
+), found AS (
+  SELECT CAST(unnest(items) AS VARCHAR) AS payload FROM documents
+  WHERE len(list_filter(items, lambda x: json_type(x) <> 'OBJECT')) = 0
+), {JSON_SALE_PANEL_SQL.replace("FROM listing_json", "FROM found").strip().removeprefix("WITH ")}
+"""
+
+
+def scan_documents(spark: SparkSession, documents: DataFrame, output_dir: str) -> DataFrame:
+    """Monthly sale panel from JSON documents of listings (``doc_id``, ``content``).
+
+    Writes ``rejects`` (the ``doc_id`` of invalid documents), ``lines`` (a
+    listing on each line), ``listings`` (all members as columns, nested ones as
+    ``parent.child``) and the panel under ``output_dir``.
+    """
+    found = materialize(document_listings(documents).select("doc_id", "listings"))
+    found.where("listings IS NULL").select("doc_id").write.mode("overwrite").parquet(f"{output_dir}/rejects")
+    lines = found.select(F.explode("listings").alias("value"))
+    lines.write.mode("overwrite").text(f"{output_dir}/lines")
+    exact = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")  # members may differ in case only
+    try:
+        flat = flatten_nested(spark.read.json(f"{output_dir}/lines"))
+        if flat.columns:  # without any listing there are no members
+            flat.write.mode("overwrite").parquet(f"{output_dir}/listings")
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", exact)
+    typed = classify_lines(lines, "value").select(*listing_columns())
+    return build_panel_job(spark, typed, f"{output_dir}/panel_output")
+
+
+def json_document_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sale panel from pretty-printed JSON exports; invalid ones are set aside."""
+    documents = read_table(spark, tables_dir, "listing_documents")
+    return scan_documents(spark, documents, fresh_output_dir(spark, "json_document_scan"))

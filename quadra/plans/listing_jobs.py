@@ -203,6 +203,37 @@ def panel_csv_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv(spark, out, panel_schema())
 
 
+LISTING_OFFER_MIX_SQL = f"""
+SELECT portal, strftime(scraped_at, '%Y-%m') AS mes, count(*) AS n_rows,
+       avg(coalesce({S.offer_is('finalidade', 'Venda')}, false)::INT) AS share_sale,
+       avg(coalesce({S.offer_is('finalidade', 'Aluguel')}, false)::INT) AS share_rent,
+       avg((NOT coalesce({S.offer_is('finalidade', 'Venda')} OR {S.offer_is('finalidade', 'Aluguel')}, false))::INT)
+         AS share_unmatched
+FROM listings GROUP BY ALL
+"""
+
+
+def listing_offer_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares of sale, rent and unmatched offers per feed and month of capture.
+
+    A feed that changes its offer wording shows as a jump of ``share_unmatched``.
+    """
+    return L.offer_mix(_listings(spark, tables_dir))
+
+
+NEIGHBOURHOOD_NAME_MERGE_SQL = f"""
+WITH codes AS ({NEIGHBOURHOOD_CODES_SQL}),
+places AS (SELECT *, nfc_normalize(lower({S.strip('bairro')})) AS place FROM codes WHERE bairro IS NOT NULL)
+SELECT bairro, id, n_rows, first_value(bairro) OVER w AS main_bairro, first_value(id) OVER w AS main_id
+FROM places WINDOW w AS (PARTITION BY place ORDER BY n_rows DESC, bairro)
+"""
+
+
+def neighbourhood_name_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbourhood names with the main spelling of their place, to merge panel ids that one place has."""
+    return L.main_names(neighbourhood_codes_job(spark, tables_dir))
+
+
 # ------------------------------------------------------------ validity
 
 LISTING_QUALITY_REPORT_SQL = f"""

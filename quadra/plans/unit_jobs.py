@@ -7,11 +7,15 @@ and no ``preco_m2``; units are numbered by first appearance (``line_no``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quadra.operators import features as FT
 from quadra.operators import split as SP
 from quadra.operators.ids import first_seen_codes
 from quadra.plans import sql_snippets as S
+from quadra.runtime import fresh_output_dir
+from quadra.sources.panel_csv import FILE_ORDER, read_csv, with_file_order, write_csv
 from quadra.sources.tables import read_table
 from quadra.sources.unit_panel import load_unit_panel
 
@@ -200,3 +204,22 @@ def unit_panel_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_time_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training cutoff from an approximate quantile of the feature rows' dates."""
     return SP.approx_time_cutoff(unit_features(unit_panel(spark, tables_dir)), 0.8)
+
+
+UNIT_PANEL_CSV_ROUNDTRIP_SQL = UNIT_PANEL_LOAD_SQL.replace(
+    "FROM unit_panel", "FROM (SELECT * REPLACE (nullif(unidade, '') AS unidade) FROM unit_panel)"
+)
+
+
+def unit_panel_csv_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded unit panel written as CSV and loaded again, units numbered by their order in the files."""
+    loaded = unit_panel(spark, tables_dir)
+    path = write_csv(loaded.drop("id").orderBy("line_no"), fresh_output_dir(spark, "unit_panel_csv"))
+    return load_panel_files(spark, path, loaded.drop("id").schema).select(*loaded.columns)
+
+
+def load_panel_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Loads a panel from CSV files of known columns; an empty text is NULL."""
+    rows = with_file_order(read_csv(spark, path, schema))
+    texts = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in schema if isinstance(f.dataType, T.StringType)}
+    return load_unit_panel(rows.withColumns(texts), order_col=FILE_ORDER).drop(FILE_ORDER)

@@ -83,6 +83,21 @@ def listing_columns(obj: str = "_obj") -> list[Column]:
     return cols
 
 
+def document_listings(docs: DataFrame, content: str = "content") -> DataFrame:
+    """Adds ``listings`` (each as JSON text on one line) to documents; NULL for invalid ones.
+
+    A document is valid if the whole text is one JSON object, or an array of
+    objects and nothing else.
+    """
+    text = F.col(content)
+    items = F.from_json(text, "array<map<string,string>>", _STRICT)  # NULL for what is no object
+    only_objects = _trimmed(text).startswith("[") & F.forall(items, lambda x: x.isNotNull())
+    is_array = (F.col("reason") == "not_object") & only_objects
+    whole = F.when(F.col("reason").isNull(), F.concat(F.lit("["), text, F.lit("]"))).when(is_array, text)
+    found = F.from_json(whole, "array<string>", _STRICT)
+    return classify_lines(docs, content).withColumn("listings", found).drop("_obj", "reason")
+
+
 def ingest_lines(
     df: DataFrame, keys: list[str] | None = None, payload: str = "payload"
 ) -> tuple[DataFrame, DataFrame]:

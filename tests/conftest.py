@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["listings", "listing_json", "unit_panel", "forecasts"]
+TABLES = ["listings", "listing_json", "listing_documents", "unit_panel", "forecasts"]
 
 
 def data_root() -> str:

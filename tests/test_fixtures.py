@@ -227,3 +227,33 @@ def test_cutoff_does_not_depend_on_time_zones(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert cut["cutoff"] == shown == dt.datetime(2024, 5, 13, 9, 36)
+
+
+def test_json_documents_flatten_and_set_aside(spark, tmp_path):
+    from quadra.plans.json_jobs import scan_documents
+
+    # Made-up exports: an object, an array, and texts that are no listings.
+    advert = {"finalidade": "Venda", "bairro": "Centro", "preco": "200", "area_m2": 2, "ano": 2024, "mes": 5}
+    nested = {**advert, "preco": 400, "Preco": 1, "condominio": {"preco": 9, "taxas": {"luz": 3}}, "fotos": ["a", "b"]}
+    texts = [
+        json.dumps(advert, indent=2),
+        json.dumps([nested, nested], indent=1).replace("\n", "\r\n"),
+        "[]",
+        json.dumps([advert, 1]),
+        json.dumps([advert, "{}"]),
+        json.dumps([advert, None]),
+        json.dumps(advert) + json.dumps(advert),
+        json.dumps([advert])[:-1],
+        "",
+        None,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, content string")
+    panel = scan_documents(spark, docs, str(tmp_path)).collect()
+    assert [(str(r.date), r.id, round(r.preco_m2, 6)) for r in panel] == [("2024-05-01", 0, round(500 / 3, 6))]
+    assert sorted(r.doc_id for r in spark.read.parquet(f"{tmp_path}/rejects").collect()) == [3, 4, 5, 6, 7, 8, 9]
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        rows = spark.read.parquet(f"{tmp_path}/listings").where("`condominio.preco` = 9").collect()
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
+    assert [(r["condominio.taxas.luz"], r["Preco"], r["fotos"]) for r in rows] == [(3, 1, ["a", "b"])] * 2

@@ -44,6 +44,13 @@ JOBS = {
     "prior_rolling_mean": (panel_feature_jobs.prior_rolling_mean_job, panel_feature_jobs.PRIOR_ROLLING_MEAN_SQL),
     "target_leak_audit": (panel_feature_jobs.target_leak_audit_job, panel_feature_jobs.TARGET_LEAK_AUDIT_SQL),
     "sale_panel_split": (panel_feature_jobs.sale_panel_split_job, panel_feature_jobs.SALE_PANEL_SPLIT_SQL),
+    "listing_offer_mix": (listing_jobs.listing_offer_mix_job, listing_jobs.LISTING_OFFER_MIX_SQL),
+    "neighbourhood_name_merge": (
+        listing_jobs.neighbourhood_name_merge_job,
+        listing_jobs.NEIGHBOURHOOD_NAME_MERGE_SQL,
+    ),
+    "json_document_scan": (json_jobs.json_document_scan_job, json_jobs.JSON_DOCUMENT_SCAN_SQL),
+    "unit_panel_csv_roundtrip": (unit_jobs.unit_panel_csv_roundtrip_job, unit_jobs.UNIT_PANEL_CSV_ROUNDTRIP_SQL),
     "unit_panel_load": (unit_jobs.unit_panel_load_job, unit_jobs.UNIT_PANEL_LOAD_SQL),
     "unit_first_seen_ids": (unit_jobs.unit_first_seen_ids_job, unit_jobs.UNIT_FIRST_SEEN_IDS_SQL),
     "unit_duplicate_months": (unit_jobs.unit_duplicate_months_job, unit_jobs.UNIT_DUPLICATE_MONTHS_SQL),
