@@ -130,7 +130,7 @@ def fit_gbt(
         checkpointInterval=10,
     )
     if validation_col is not None:
-        gbt = gbt.setValidationIndicatorCol(validation_col).setValidationTol(1e-7)
+        gbt = gbt.setParams(validationIndicatorCol=validation_col, validationTol=1e-7)
     return gbt.fit(train_vec)
 
 

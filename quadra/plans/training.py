@@ -30,8 +30,8 @@ from quadra.sources import artifacts as A
 from quadra.sources.report import read_report
 
 TARGET = "preco_m2"
-# Boosting rounds used by the jobs unless given; the models allow up to M.GBT_MAX_ROUNDS.
-DEFAULT_GBT_ROUNDS = 100
+# Most boosting rounds of a fit, unless given; early stopping usually ends it before.
+DEFAULT_GBT_ROUNDS = M.GBT_MAX_ROUNDS
 
 
 @dataclass
@@ -92,14 +92,18 @@ def fit_models(
     split: SplitRows,
     features: list[str],
     gbt_rounds: int | None = DEFAULT_GBT_ROUNDS,
-    early_stopping: bool = False,
+    early_stopping: bool = True,
     keys: list[str] | None = None,
 ) -> FittedModels:
     """Fit scaling constants, the elastic net and (unless ``gbt_rounds`` is None) the trees."""
     stats, consts = fit_scaling(split, features)
-    train_vec = M.prepare(split.rows.filter("is_train"), consts)
+    keys = keys or ["id", "date"]
+    # Tree fits sample rows for their cuts, so equal rows have to lie in the same order in every fit.
+    order = [*dict.fromkeys([*keys, *features, M.LABEL])]
+    train = split.rows.filter("is_train").repartition(*order).sortWithinPartitions(*order)
+    train_vec = M.prepare(train, consts)
     if early_stopping:
-        train_vec = train_vec.withColumn("_holdout", M.validation_flag(keys or ["id", "date"]))
+        train_vec = train_vec.withColumn("_holdout", M.validation_flag(keys))
     train_vec = materialize(train_vec.select(M.FEATURES_VEC, M.LABEL, *(["_holdout"] if early_stopping else [])))
     sigma = M.label_sigma(train_vec)
     enet = M.fit_elastic_net(train_vec, sigma)
@@ -145,7 +149,7 @@ def train_evaluate(
     output_dir: str,
     fraction: float = 0.8,
     gbt_rounds: int = DEFAULT_GBT_ROUNDS,
-    early_stopping: bool = False,
+    early_stopping: bool = True,
     bad_labels: str = "fail",
     artifacts_dir: str | None = None,
 ) -> RunResult:
