@@ -26,11 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones.  Texts without words all stay."""
-    kept = materialize(similar_documents(docs).where("kept").select("doc_id", "text_crc32").distinct()).alias("k")
-    mark = F.crc32(F.coalesce(F.col("d.text"), F.lit("")).cast("binary"))
-    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (mark == F.col("k.text_crc32"))
-    return docs.alias("d").join(kept, same, "left_semi")
+    """The document with the smallest id of each group of similar ones.  Texts without words all stay.
+
+    Rows are told apart by a key of their own, so ids may be null (they count
+    as the largest) or repeated: one row of a group stays all the same.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+    groups = similar_documents(rows, id_col="key", text_col="row.text").select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("key"))
+    least = rows.select("key", order.alias("order")).join(groups, "key").groupBy("component_id").agg(F.min("order").alias("least"))
+    return rows.join(materialize(least.select("least.key")), "key", "left_semi").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_copies
 from quadra.llm.bpe import SPLIT_PATTERN, decode_documents, encode_documents, read_ranks
 from quadra.llm.components import components
 from quadra.llm.fingerprints import fingerprint_edits
@@ -151,6 +152,17 @@ def test_similar_documents_equal_all_pairs(docs, texts, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays_without_unique_ids(spark):
+    # Made-up texts: copies and near copies whose ids are null or repeated.
+    a, b, c, d = (" ".join(f"{w}{k}" for k in range(40)) for w in "abcd")
+    rows = [(None, a), (None, a), (None, f"{a} end"), (7, b), (7, b), (7, f"{b} end"), (None, c), (9, c), (8, c), (7, d)]
+    table = spark.createDataFrame([*rows, (None, ""), (None, ""), (None, None)], "doc_id long, text string").repartition(3)
+    left = drop_near_copies(spark, table, "")
+    assert left.columns == table.columns
+    found = Counter((r.doc_id, (r.text or "")[:1]) for r in left.collect())
+    assert found == {(None, "a"): 1, (7, "b"): 1, (8, "c"): 1, (7, "d"): 1, (None, ""): 3}
+
+
 def test_shards_have_exact_sizes(spark, docs, texts, empty, workdir):
     rows = write_shards(docs, f"{workdir}/shards", 7).collect()
     sizes = Counter(r.shard for r in rows)
