@@ -3,7 +3,7 @@
 Documents are cut at the longest window; what is left of each goes to the tier
 of the smallest window that holds it.  Every tier is packed, the gaps of long
 windows are filled from shorter tiers, and windows of one length are dealt to
-step groups of equal size and like attention cost.
+step groups of equal size and like attention cost, across all documents.
 """
 
 from __future__ import annotations
@@ -14,19 +14,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadra.llm.python_tasks import map_batches
 from quadra.llm.tokens import encoder, slices
+from quadra.operators.ids import sorted_positions
+from quadra.runtime import materialize
 
 #: Window lengths from long to short; each is half of the one before.
 TIERS = (1024, 512, 256, 128)
-PACKED_NAMES = ["doc_id", "start", "tokens", "doc_tokens", "sequence_id", "offset", "window", "step_group"]
+PACKED_NAMES = ["doc_id", "start", "tokens", "doc_tokens", "sequence_id", "offset", "window", "cost"]
 PACKED_TYPES = [pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 3, pa.int32(), pa.int64()]
 PACKED_SCHEMA = (
     "doc_id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long, "
-    "window int, step_group long"
+    "window int, cost long"
 )
 
 Piece = tuple[int, int, int]  # document's place in the block, first id, number of ids
@@ -82,18 +84,28 @@ def pack_block(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> Iterator[t
         yield top, pieces
 
 
-def step_groups(windows: list[tuple[int, list[Piece]]], step_tokens: int) -> list[int]:
-    """Deals windows of one length to groups of ``step_tokens`` ids, to and fro by falling attention cost."""
-    groups, first = [0] * len(windows), 0
-    for tier in sorted({t for t, _ in windows}):
-        own = [i for i, (t, _) in enumerate(windows) if t == tier]
-        own.sort(key=lambda i: -sum(length * length for _, _, length in windows[i][1]))
-        n = max(1, -(-len(own) * tier // step_tokens))
-        for k, i in enumerate(own):
-            turn, place = divmod(k, n)
-            groups[i] = first + (n - 1 - place if turn % 2 else place)
-        first += n
-    return groups
+def step_groups(windows: DataFrame, step_tokens: int) -> DataFrame:
+    """Deals windows (sequence_id, window, cost) of one length to groups of ``step_tokens`` ids.
+
+    Columns: sequence_id, step_group.  Windows are dealt to and fro by falling
+    attention cost, so groups of one length differ by one window at most.
+    """
+    order = [F.col("window"), F.col("cost").desc(), F.col("sequence_id")]
+    placed = sorted_positions(windows, order, "position")
+    before = Window.orderBy("window").rowsBetween(Window.unboundedPreceding, -1)
+    tiers = windows.groupBy("window").agg(F.count("*").alias("n"))
+    tiers = tiers.withColumn("groups", F.ceil(F.col("n") * F.col("window") / F.lit(step_tokens)))
+    tiers = tiers.select(
+        "window",
+        "groups",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_position"),
+        F.coalesce(F.sum("groups").over(before), F.lit(0)).alias("first_group"),
+    )
+    rank = F.col("position") - F.col("first_position")
+    place = rank % F.col("groups")
+    back = F.floor(rank / F.col("groups")) % 2 == 1
+    group = F.col("first_group") + F.when(back, F.col("groups") - 1 - place).otherwise(place)
+    return placed.join(F.broadcast(tiers), "window").select("sequence_id", group.alias("step_group"))
 
 
 def pack_documents(
@@ -111,10 +123,10 @@ def pack_documents(
     ``tokens`` are little-endian 32-bit ids; ``start`` counts the document's
     ids before the piece and ``offset`` those before it in its window.  Each
     document ends with ``end_id``, so a null or empty text gives one piece of
-    one id.  Rows are packed where they are read, a few MB at a time: there is
-    no shuffle, and each block pads one window at most.  Repeated documents
-    are packed each on its own, an empty table gives no rows, and other
-    columns are ignored.
+    one id.  Rows are packed where they are read, a few MB at a time, and each
+    block pads one window at most; the packed rows are written once and joined
+    with the step groups of all windows.  Repeated documents are packed each on
+    its own, an empty table gives no rows, and other columns are ignored.
     """
     if any(a != 2 * b for a, b in zip(tiers, tiers[1:], strict=False)):
         raise ValueError("each window length must be half of the one before")
@@ -123,25 +135,22 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(shared.value)
-        sequence = group = TaskContext.get().partitionId() << 40
+        sequence = TaskContext.get().partitionId() << 40
         for block in (b for batch in batches for b in slices(batch, "text")):
             ids = block["id"].to_pylist()
             tokens = [t + end for t in words.encode(block["text"].to_pylist())]
-            windows = list(pack_block([len(t) // 4 for t in tokens], tiers))
-            groups = step_groups(windows, step_tokens)
             rows = []
-            for k, (window, pieces) in enumerate(windows):
-                offset = 0
+            for window, pieces in pack_block([len(t) // 4 for t in tokens], tiers):
+                offset, cost = 0, sum(length * length for _, _, length in pieces)
                 for doc, start, length in pieces:
                     part = tokens[doc][4 * start : 4 * (start + length)]
-                    rows.append(
-                        (ids[doc], start, part, len(tokens[doc]) // 4, sequence + k, offset, window, group + groups[k])
-                    )
+                    rows.append((ids[doc], start, part, len(tokens[doc]) // 4, sequence, offset, window, cost))
                     offset += length
-            sequence += len(windows)
-            group += max(groups) + 1
+                sequence += 1
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), PACKED_TYPES, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, PACKED_NAMES)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return map_batches(rows, pack, PACKED_SCHEMA)
+    packed = materialize(map_batches(rows, pack, PACKED_SCHEMA))
+    groups = step_groups(packed.where("offset = 0").select("sequence_id", "window", "cost"), step_tokens)
+    return packed.join(groups, "sequence_id").select(*PACKED_NAMES[:-1], "step_group")

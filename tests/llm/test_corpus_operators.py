@@ -89,6 +89,18 @@ def test_packing_holds_every_id_once(docs, texts, empty):
     assert pack_documents(empty, model).count() == 0
 
 
+def test_step_groups_are_of_equal_size_across_partitions(docs):
+    packed = pack_documents(docs.repartition(6), tokenizer_file("byte_bpe_50k.json"), step_tokens=2048).collect()
+    windows = {p.sequence_id: (p.window, p.step_group) for p in packed}
+    assert len({(p.sequence_id, p.step_group) for p in packed}) == len(windows)
+    tiers = Counter(window for window, _ in windows.values())
+    assert len(tiers) > 1
+    for tier, n in tiers.items():
+        sizes = Counter(group for window, group in windows.values() if window == tier).values()
+        assert len(sizes) == -(-n * tier // 2048) and max(sizes) - min(sizes) <= 1
+    assert len({group for _, group in windows.values()}) == sum(-(-n * tier // 2048) for tier, n in tiers.items())
+
+
 def test_simple8b_round_trip():
     rng = np.random.default_rng(0)
     for ids in ([], [0], [2**64 - 1, 15 << 60, 15 << 60, 1], rng.integers(0, 50257, 5000), [0] * 500):
