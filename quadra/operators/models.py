@@ -23,8 +23,8 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadra.operators.scaling import ScalingConstants
@@ -46,6 +46,10 @@ GBT_MAX_DEPTH = 5
 GBT_MAX_BINS = 255
 # Share of training rows held out when early stopping is on.
 GBT_VALIDATION_FRACTION = 0.1
+# Patience rule of early stopping: stop once 10 rounds in a row fail to
+# improve on the loss 10 rounds earlier by more than 1e-7.
+PATIENCE = 10
+PATIENCE_TOL = 1e-7
 
 
 class LabelRangeError(ValueError):
@@ -103,6 +107,33 @@ def validation_flag(keys: list[str], seed: int = GBT_SEED, fraction: float = GBT
     return h < F.lit(int(round(fraction * buckets)))
 
 
+def stop_round(fit_part: DataFrame, hold_part: DataFrame, hold_losses: list[float]) -> int | None:
+    """Round at which the patience rule ends a fit, from the held-out loss of each round; None if it never does."""
+    base = hold_part.crossJoin(
+        F.broadcast(fit_part.agg(F.avg(LABEL).alias("_m")))
+    ).agg(F.avg(F.pow(F.col(LABEL) - F.col("_m"), 2)).alias("l")).first()["l"]
+    losses = [float(base)] + [float(v) for v in hold_losses]
+    for i in range(PATIENCE, len(losses)):
+        ref = losses[i - PATIENCE]
+        if all(losses[j] >= ref - PATIENCE_TOL for j in range(i - PATIENCE + 1, i + 1)):
+            return i
+    return None
+
+
+def first_trees(model: GBTRegressionModel, n: int) -> GBTRegressionModel:
+    """The boosted model as it was after ``n`` rounds."""
+    own = model._java_obj
+    gateway = SparkSession.active().sparkContext._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, n)
+    weights = gateway.new_array(gateway.jvm.double, n)
+    all_trees, all_weights = own.trees(), own.treeWeights()
+    for i in range(n):
+        trees[i], weights[i] = all_trees[i], all_weights[i]
+    cut = regression.GBTRegressionModel(own.uid(), trees, weights, own.numFeatures())
+    return model._copyValues(GBTRegressionModel(cut))
+
+
 def fit_gbt(
     train_vec: DataFrame,
     rounds: int = GBT_MAX_ROUNDS,
@@ -113,7 +144,11 @@ def fit_gbt(
     validation_col: str | None = None,
     pred_col: str = "_log_hgb",
 ):
-    """Fit squared-loss boosted trees on prepared rows; optional early stopping on ``validation_col``."""
+    """Fit squared-loss boosted trees on prepared rows.
+
+    With ``validation_col`` its rows are held out, and the trees up to the stop
+    round of the patience rule are kept.
+    """
     gbt = GBTRegressor(
         featuresCol=FEATURES_VEC,
         labelCol=LABEL,
@@ -129,9 +164,14 @@ def fit_gbt(
         featureSubsetStrategy="all",
         checkpointInterval=10,
     )
-    if validation_col is not None:
-        gbt = gbt.setParams(validationIndicatorCol=validation_col, validationTol=1e-7)
-    return gbt.fit(train_vec)
+    if validation_col is None:
+        return gbt.fit(train_vec)
+    fit_part, hold_part = train_vec.filter(~F.col(validation_col)), train_vec.filter(validation_col)
+    model = gbt.fit(fit_part)
+    if hold_part.isEmpty():
+        return model
+    stop = stop_round(fit_part, hold_part, model.evaluateEachIteration(hold_part, "squared"))
+    return model if stop is None else first_trees(model, stop)
 
 
 def scoring_model(consts: ScalingConstants, fitted, out_col: str = "y_pred") -> PipelineModel:

@@ -155,12 +155,6 @@ def gbt_forecast_job(
     return _forecast(split, TR.fit_models(split, names, gbt_rounds=rounds), E.HGB)
 
 
-# Patience rule of early stopping: stop once 10 rounds in a row fail to
-# improve on the loss 10 rounds earlier by more than 1e-7.
-PATIENCE = 10
-PATIENCE_TOL = 1e-7
-
-
 def validation_curve(split: TR.SplitRows, names: list[str], rounds: int, keys: list[str]) -> DataFrame:
     """Held-out and training loss after each boosting round, and the early-stopping round.
 
@@ -178,16 +172,7 @@ def validation_curve(split: TR.SplitRows, names: list[str], rounds: int, keys: l
     # One number per round: the evaluation returns a list bounded by the round budget.
     hold = gbt.evaluateEachIteration(hold_part, "squared")
     fit_loss = gbt.evaluateEachIteration(fit_part, "squared")
-    base = hold_part.crossJoin(
-        F.broadcast(fit_part.agg(F.avg(M.LABEL).alias("_m")))
-    ).agg(F.avg(F.pow(F.col(M.LABEL) - F.col("_m"), 2)).alias("l")).first()["l"]
-    losses = [float(base)] + [float(v) for v in hold]
-    stop = None
-    for i in range(PATIENCE, len(losses)):
-        ref = losses[i - PATIENCE]
-        if all(losses[j] >= ref - PATIENCE_TOL for j in range(i - PATIENCE + 1, i + 1)):
-            stop = i
-            break
+    stop = M.stop_round(fit_part, hold_part, hold)
     rows = [(i + 1, float(fit_loss[i]), float(hold[i]), stop) for i in range(len(hold))]
     return split.rows.sparkSession.createDataFrame(
         rows, "round int, train_loss double, validation_loss double, stop_round int"

@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from quadra.operators import evaluation as E
@@ -75,6 +76,18 @@ def test_gbt_is_deterministic(spark, unit_split):
     assert a == b and all(v > 0 and math.isfinite(v) for v in a.values())
 
 
+def test_early_stopping_waits_ten_rounds(spark, tmp_path):
+    # Made-up labels without any pattern: the held-out loss gets worse from the first rounds on.
+    rng = np.random.default_rng(0)
+    rows = [(Vectors.dense(rng.normal(size=3)), float(rng.normal()), i % 5 == 0) for i in range(300)]
+    table = spark.createDataFrame(rows, ["_features", "_label", "_holdout"]).coalesce(1).cache()
+    model = M.fit_gbt(table, rounds=14, learning_rate=0.5, validation_col="_holdout")
+    assert M.PATIENCE <= model.getNumTrees < 14
+    model.write().save(f"{tmp_path}/trees")
+    again = type(model).load(f"{tmp_path}/trees")
+    assert [r["_log_hgb"] for r in model.transform(table).collect()] == [r["_log_hgb"] for r in again.transform(table).collect()]
+
+
 def test_test_rows_do_not_change_fitted_statistics(spark, unit_split):
     split, names = unit_split
     stats = {r["feature"]: r for r in TR.fit_scaling(split, names)[0].collect()}
