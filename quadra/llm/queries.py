@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadra.llm.bpe import encode_documents
+from quadra.llm.centroids import cluster_vectors
 from quadra.llm.fingerprints import fingerprint_edits
+from quadra.llm.importance import importance_draw
 from quadra.llm.packing import pack_documents
 from quadra.llm.repeats import remove_repeats
+from quadra.llm.rule_forest import judge_documents
 from quadra.llm.set_join import similar_documents
 from quadra.llm.sharding import write_shards
 from quadra.llm.token_files import token_file_round_trip
@@ -124,3 +127,20 @@ def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups documents that share three quarters of their five-word shingles."""
     return similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters every embedding around 40 centroids in five rounds, and digests each final centroid."""
+    clusters = cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return clusters.withColumn("centroid_sha256", F.sha2(components.cast("binary"), 256)).drop("centroid")
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighs every document by its likeness to the benchmark texts and draws a tenth of them."""
+    return importance_draw(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    return judge_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
