@@ -135,13 +135,18 @@ class IsolationForest:
 def first_rejected_step(good: np.ndarray, poor: np.ndarray, cost: float) -> int:
     """Step of anomaly from which documents go, from labelled counts by step; beyond all steps if none should.
 
-    It has the largest share of poor documents caught less ``cost`` times the share of good ones lost.
+    It has the largest share of poor documents caught less ``cost`` times the share of good ones
+    lost; of several steps in a row that are as good, the middle one is taken.
     """
     if not good.sum() or not poor.sum():
         return len(good)
     caught, lost = (n[::-1].cumsum()[::-1] / n.sum() for n in (poor, good))
     gain = caught - cost * lost
-    return int(gain.argmax()) if gain.max() > 0 else len(good)
+    if gain.max() <= 0:
+        return len(good)
+    first = int(gain.argmax())
+    worse = np.flatnonzero(gain[first:] < gain.max())
+    return first + int((worse[0] if len(worse) else len(good) - first) - 1) // 2
 
 
 def judge_documents(
