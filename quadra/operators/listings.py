@@ -144,9 +144,9 @@ def codes_from_groups(groups: DataFrame) -> DataFrame:
 
 
 def panel_from_groups(
-    groups: DataFrame, codes: DataFrame, measures: list[str], offer: str | None
+    groups: DataFrame, codes: DataFrame, measures: list[str], offer: str | None, names: bool = False
 ) -> DataFrame:
-    """One offer's panel: mean of each measure's non-NULL values per ``(date, id)``.
+    """One offer's panel: mean of each measure's non-NULL values per ``(date, id)``, with ``names`` also its name.
 
     The pre-aggregate has one row per (bairro, date, offer) and bairro maps
     one-to-one onto id, so no second aggregation is needed.
@@ -159,11 +159,11 @@ def panel_from_groups(
         F.try_divide(F.col(f"{m}__sum"), F.col(f"{m}__n")).alias(m) for m in measures
     ]
     extra = [F.col("offer")] if offer is None else []
-    return coded.select(*extra, "date", "id", *means)
+    return coded.select(*extra, "date", "id", *([NAME_COL] if names else []), *means)
 
 
 def build_panel(
-    df: DataFrame, offer: str = SALE, month_end: bool = False, offer_col: str = OFFER_COL
+    df: DataFrame, offer: str = SALE, month_end: bool = False, offer_col: str = OFFER_COL, names: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Monthly panel of one offer and the neighbourhood dictionary it was coded with.
 
@@ -174,7 +174,7 @@ def build_panel(
     # The pre-aggregate feeds both the dictionary and the panel: keep it once.
     groups = materialize(groups)
     codes = codes_from_groups(groups)
-    panel = panel_from_groups(groups, codes, measures, offer)
+    panel = panel_from_groups(groups, codes, measures, offer, names)
     return panel, codes
 
 

@@ -152,20 +152,21 @@ def build_panel_job(
     output_dir: str,
     offer: str = L.SALE,
     month_end: bool = False,
+    names: bool = False,
 ) -> DataFrame:
     """Build one offer's monthly panel, write it and its dictionary, return the written panel.
 
     Writes ``<output_dir>/panel`` (CSV with header, replacing earlier output)
-    and ``<output_dir>/neighbourhoods`` (``bairro, id``).  Missing required
-    columns fail before any Spark job starts.
+    and ``<output_dir>/neighbourhoods`` (``bairro, id``).  With ``names`` the
+    panel has a ``bairro`` column too.  Missing required columns fail before
+    any Spark job starts.
     """
     df = load_listings(spark, source)
     L.check_listing_columns(df)
-    panel, codes = L.build_panel(df, offer=offer, month_end=month_end)
-    measures = [c for c in panel.columns if c not in ("date", "id")]
+    panel, codes = L.build_panel(df, offer=offer, month_end=month_end, names=names)
     write_csv(panel.orderBy("date", "id"), f"{output_dir}/panel")
     write_csv(codes.select(L.NAME_COL, "id").orderBy("id"), f"{output_dir}/neighbourhoods")
-    return read_csv(spark, f"{output_dir}/panel", panel_schema(measures))
+    return read_csv(spark, f"{output_dir}/panel", panel.schema)
 
 
 def sale_panel_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,19 +12,24 @@ from pyspark.sql import functions as F
 
 from quadra.operators import evaluation as E
 from quadra.operators import features as FT
+from quadra.operators import listings as L
 from quadra.operators import models as M
 from quadra.operators.ids import sorted_positions
 from quadra.operators.scaling import medians, robust_stats
 from quadra.plans import training as TR
 from quadra.plans import unit_jobs as U
+from quadra.plans.listing_jobs import build_panel_job
 from quadra.plans.panel_feature_jobs import PANEL_BASE, panel_features, sale_panel
 from quadra.runtime import fresh_output_dir
 from quadra.sources import artifacts as A
 from quadra.sources.panel_csv import FILE_ORDER, read_panel_csv
 from quadra.sources.report import read_report
-from quadra.sources.unit_panel import load_unit_panel
+from quadra.sources.tables import read_table
+from quadra.sources.unit_panel import load_unit_panel, parse_dates
 
 UNIT_KEYS = ["line_no", "id", "date"]
+# Features of a neighbourhood panel: this month's measures but the price, then lags and moving means.
+PANEL_FEATURES = [c for c in PANEL_BASE if c != TR.TARGET] + FT.feature_names(PANEL_BASE)
 
 
 def _unit_split(spark: SparkSession, tables_dir: str) -> tuple[TR.SplitRows, list[str]]:
@@ -275,9 +280,8 @@ def unit_forecast_no_leak_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def listings_train_evaluate(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> TR.RunResult:
     feats = panel_features(sale_panel(spark, tables_dir))
-    names = [c for c in PANEL_BASE if c != TR.TARGET] + FT.feature_names(PANEL_BASE)
     out = output_dir or fresh_output_dir(spark, "listings_train")
-    return TR.train_evaluate(spark, feats, names, ["id", "date"], out, bad_labels="set_aside")
+    return TR.train_evaluate(spark, feats, PANEL_FEATURES, ["id", "date"], out, bad_labels="set_aside")
 
 
 def listings_train_evaluate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,6 +289,28 @@ def listings_train_evaluate_job(spark: SparkSession, tables_dir: str) -> DataFra
     return listings_train_evaluate(spark, tables_dir).predictions
 
 
+def train_panel_files(
+    spark: SparkSession, panel_dir: str, output_dir: str, gbt_rounds: int = TR.DEFAULT_GBT_ROUNDS
+) -> TR.RunResult:
+    """Trains and evaluates on the CSV files of a neighbourhood panel with names, and on nothing else.
+
+    Rows that lack a value in any column take no part; text columns are no features.
+    """
+    panel = read_panel_csv(spark, panel_dir, file_order=False).withColumn("date", parse_dates("date"))
+    feats = FT.complete_rows(FT.add_lags_rolling(panel, "id", ["date"], PANEL_BASE))
+    return TR.train_evaluate(
+        spark, feats, PANEL_FEATURES, ["id", "date"], output_dir, gbt_rounds=gbt_rounds,
+        bad_labels="set_aside", carried=[L.NAME_COL],
+    )
+
+
+def rent_panel_files_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the monthly rent panel, then trains the price models from its files; returns the test predictions."""
+    out = fresh_output_dir(spark, "rent_panel_files")
+    build_panel_job(spark, read_table(spark, tables_dir, "listings"), out, L.RENT, month_end=True, names=True)
+    return train_panel_files(spark, f"{out}/panel", f"{out}/run").predictions
+
+
 # DuckDB reference SQL -------------------------------------------------------
 
 _FEATURES = ["preco", "area_m2", "quartos", "banheiros", "vagas", *FT.feature_names(U.UNIT_BASE)]

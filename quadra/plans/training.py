@@ -152,6 +152,7 @@ def train_evaluate(
     early_stopping: bool = True,
     bad_labels: str = "fail",
     artifacts_dir: str | None = None,
+    carried: list[str] | None = None,
 ) -> RunResult:
     """Whole flow on complete feature rows; writes report, winning model and spec.
 
@@ -159,12 +160,14 @@ def train_evaluate(
     ``artifacts_dir`` (default ``<output_dir>/artifacts``).  ``keys`` identify
     a row (they must include ``date``); the predictions table carries the
     keys, ``date`` as text, truth, both predictions, the blend and the
-    per-row percentage errors.  With ``bad_labels="set_aside"`` the number of
+    per-row percentage errors, and the ``carried`` columns, which have no part
+    in the models.  With ``bad_labels="set_aside"`` the number of
     rows set aside is published as the one-row dataset ``report/set_aside``.
     """
     split = split_rows(feats, fraction, bad_labels)
     fitted = fit_models(split, features, gbt_rounds, early_stopping, keys)
     test = split.rows.filter(~F.col("is_train"))
+    keys = [*keys, *(carried or [])]
     scored = materialize(score(test, fitted, keys))
     weights = materialize(E.blend_weights(scored))
     table_keys = [k for k in keys if k != "date"]
