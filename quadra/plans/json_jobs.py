@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadra.plans import sql_snippets as S
 from quadra.plans.listing_jobs import build_panel_job
 from quadra.runtime import fresh_output_dir, materialize
-from quadra.sources.json_listings import classify_lines, document_listings, flatten_nested, listing_columns
+from quadra.sources.json_listings import classify_lines, document_listings, listing_columns, read_records
 from quadra.sources.tables import read_table
 
 
@@ -117,15 +117,14 @@ def scan_documents(spark: SparkSession, documents: DataFrame, output_dir: str) -
     found = materialize(document_listings(documents).select("doc_id", "listings"))
     found.where("listings IS NULL").select("doc_id").write.mode("overwrite").parquet(f"{output_dir}/rejects")
     lines = found.select(F.explode("listings").alias("value"))
-    lines.write.mode("overwrite").text(f"{output_dir}/lines")
-    exact = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")  # members may differ in case only
-    try:
-        flat = flatten_nested(spark.read.json(f"{output_dir}/lines"))
-        if flat.columns:  # without any listing there are no members
+    flat = read_records(lines, f"{output_dir}/lines")
+    if flat.columns:  # without any listing there are no members
+        exact = spark.conf.get("spark.sql.caseSensitive")
+        spark.conf.set("spark.sql.caseSensitive", "true")  # members may differ in case only
+        try:
             flat.write.mode("overwrite").parquet(f"{output_dir}/listings")
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", exact)
+        finally:
+            spark.conf.set("spark.sql.caseSensitive", exact)
     typed = classify_lines(lines, "value").select(*listing_columns())
     return build_panel_job(spark, typed, f"{output_dir}/panel_output")
 

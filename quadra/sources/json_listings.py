@@ -9,13 +9,12 @@ are then parsed with their own schemas and flattened.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadra.functions import number_from_text
+from quadra.runtime import fresh_output_dir, materialize
 
 # Top-level members of a listing object, all read as text.
 LISTING_FIELDS = [
@@ -116,43 +115,80 @@ def ingest_lines(
 def flatten_nested(df: DataFrame, sep: str = ".") -> DataFrame:
     """Nested struct fields become top-level ``parent<sep>child`` columns (recursively).
 
-    Arrays and maps are kept as they are.
+    Arrays and maps are kept as they are.  Where two columns would get one
+    name, the less nested one keeps it and the other gets ``_2`` (or the next
+    free number) at its end.
     """
 
-    def walk(prefix: list[str], dtype: T.StructType) -> list[Column]:
-        out = []
+    def leaves(prefix: list[str], dtype: T.StructType) -> list[list[str]]:
+        found = []
         for f in dtype.fields:
             path = [*prefix, f.name]
-            if isinstance(f.dataType, T.StructType):
-                out += walk(path, f.dataType)
-            else:
-                c = F.col(f"`{path[0]}`")
-                for part in path[1:]:
-                    c = c.getField(part)
-                out.append(c.alias(sep.join(path)))
-        return out
-
-    return df.select(*walk([], df.schema))
-
-
-def _is_object(line: str) -> bool:
+            found += leaves(path, f.dataType) if isinstance(f.dataType, T.StructType) else [path]
+        return found
+
+    exact = df.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
+    paths = leaves([], df.schema)
+    plain = {sep.join(p) if exact else sep.join(p).lower() for p in paths}
+    names: dict[int, str] = {}
+    taken: set[str] = set()
+    for i in sorted(range(len(paths)), key=lambda i: len(paths[i])):
+        name, n = sep.join(paths[i]), 2
+        while (key := name if exact else name.lower()) in taken or n > 2 and key in plain:
+            name, n = f"{sep.join(paths[i])}_{n}", n + 1
+        taken.add(key)
+        names[i] = name
+    columns = []
+    for i, (first, *rest) in enumerate(paths):
+        c = df[f"`{first}`"]
+        for part in rest:
+            c = c.getField(part)
+        columns.append(c.alias(names[i]))
+    return df.select(*columns)
+
+
+def read_records(records: DataFrame, folder: str, sep: str = ".") -> DataFrame:
+    """Flat columns for all members of JSON objects, given as one text column without line breaks.
+
+    The texts are written to ``folder``, where Spark finds out their members.
+    Member names count exactly, case included.
+    """
+    spark = records.sparkSession
+    records.write.mode("overwrite").text(folder)
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
     try:
-        return isinstance(json.loads(line.lstrip("\ufeff")), dict)
-    except ValueError:
-        return False
+        found = spark.read.json(folder)
+        return flatten_nested(found.toDF(*found.columns), sep)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
 
 
-def read_json_listings(
-    spark: SparkSession, path: str, multiline: bool | None = None, sep: str = "_"
-) -> DataFrame:
-    """Read a JSON document of listing records (or JSON Lines) and flatten nested fields.
+def scan_json(spark: SparkSession, path: str, folder: str, sep: str = "_") -> tuple[DataFrame, DataFrame]:
+    """Listings of JSON files with flat columns, and the rejected lines: file, value, reason.
 
-    Without ``multiline``, a first line that is a JSON object of its own tells
-    JSON Lines from a document.  A single document cannot be split, so it is
-    one task; JSON Lines files are read in parallel.
+    A file is one document (see ``document_listings``) or JSON Lines.  In a
+    document, what follows an object that has a line to itself starts with a
+    bracket, a brace or a comma; a file with more such objects than such lines
+    is JSON Lines, however many of its lines are broken.  Only other files are
+    read as a whole, and if they are no valid document their lines count after all.
+    Records are kept under ``folder``.
     """
-    if multiline is None:
-        line = spark.read.text(path).where("trim(value) <> ''").first()
-        multiline = line is None or not _is_object(line[0])
-    df = spark.read.option("multiLine", multiline).option("mode", "PERMISSIVE").json(path)
-    return flatten_nested(df, sep)
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    lines = materialize(classify_lines(lines, "value").where("NOT reason <=> 'empty'").select("file", "value", "reason"))
+    alone, follows = F.count_if(F.col("reason").isNull()), F.count_if(F.ltrim("value").rlike(r"^[\]},]"))
+    files = lines.groupBy("file").agg(alone.alias("alone"), follows.alias("follows"), F.count("reason").alias("broken"))
+    whole = [r.file for r in files.where("broken > 0 AND alone <= follows").select("file").collect()]
+    if not whole:
+        return read_records(lines.where("reason IS NULL").select("value"), folder, sep), lines.where("reason IS NOT NULL")
+    name = F.col("_metadata.file_path")
+    texts = spark.read.text(path, wholetext=True).where(name.isin(whole)).select(name.alias("file"), "value")
+    documents = materialize(document_listings(texts, "value").where("listings IS NOT NULL").select("file", "listings"))
+    lines = lines.join(F.broadcast(documents.select("file")), "file", "left_anti")
+    records = lines.where("reason IS NULL").select("value").union(documents.select(F.explode("listings")))
+    return read_records(records, folder, sep), lines.where("reason IS NOT NULL")
+
+
+def read_json_listings(spark: SparkSession, path: str, sep: str = "_") -> DataFrame:
+    """Listings of JSON documents or JSON Lines files with flat columns; ``scan_json`` also gives the rejects."""
+    return scan_json(spark, path, fresh_output_dir(spark, "json_listings"), sep)[0]
