@@ -2,10 +2,10 @@
 
 Windows partition by the entity id and order by time.  All features of one
 table are produced in one ``select``, so Spark plans one exchange, one sort
-and one window operator for all of them.  Panel rows per id are normally
-bounded by the number of months; ``lag_features`` checks the largest id and
-switches to a chunked plan when one id would make an oversized window
-partition (a NULL key grouping many rows, for example).
+and one window operator for all of them.  An aggregated panel has one row per
+id and month, so its windows stay small.  In a supplied panel one id may hold
+any number of rows (those without a key, for example):
+``add_lags_rolling_chunked`` cuts its windows by position.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def feature_names(base: list[str]) -> list[str]:
 
 def add_lags_rolling(
     df: DataFrame,
-    id_col: str = "id",
+    id_col: str | list[str] = "id",
     order: list[str] | None = None,
     base: list[str] | None = None,
     include_current: bool = True,
@@ -112,13 +112,11 @@ def duplicate_keys(df: DataFrame, id_col: str = "id", order_col: str = "line_no"
     )
 
 
-def gap_audit(
-    df: DataFrame, id_col: str = "id", order: list[str] | None = None, max_window_rows: int = 1_000_000
-) -> DataFrame:
+def gap_audit(df: DataFrame, id_col: str = "id", order: list[str] | None = None) -> DataFrame:
     """Per id: rows, lag steps that jump over missing months, and steps within one month."""
     order = order or ["date", "line_no"]
     months = df.select(id_col, *order, month_index(F.col("date")).alias("_m"))
-    lagged = lag_features(months, id_col, order, ["_m"], max_window_rows=max_window_rows)
+    lagged = add_lags_rolling_chunked(months, id_col, order, ["_m"])
     steps = lagged.select(id_col, (F.col("_m") - F.col("_m_L1")).alias("_d"))
     return steps.groupBy(id_col).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -127,18 +125,6 @@ def gap_audit(
     )
 
 
-def _mean_of_present(cols: list[Column]) -> Column:
-    """Mean of the non-NULL values among ``cols`` (summed in the given order), NULL if none."""
-    total = None
-    count = None
-    for c in cols:
-        term = F.coalesce(c, F.lit(0.0))
-        present = F.when(c.isNotNull(), 1).otherwise(0)
-        total = term if total is None else total + term
-        count = present if count is None else count + present
-    return F.when(count > 0, total / count)
-
-
 def add_lags_rolling_chunked(
     df: DataFrame,
     id_col: str = "id",
@@ -147,93 +133,21 @@ def add_lags_rolling_chunked(
     include_current: bool = True,
     chunk_rows: int = 100_000,
 ) -> DataFrame:
-    """Same features as ``add_lags_rolling`` with no window partition larger than ``chunk_rows``.
-
-    The rows are sorted globally by ``(id, order...)`` (range partitioning
-    splits a hot id across tasks) and numbered; fixed-size chunks of
-    consecutive positions get local windows, and the first rows of each chunk
-    take their lags from the last rows of the chunk before (a small join).  A
-    lag counts only when it comes from the same id.  ``order`` must make the
-    order total within an id.
+    """Same features as ``add_lags_rolling`` with no window partition much larger than ``chunk_rows``.
+
+    The rows are sorted by ``(id, order...)`` across all tasks and numbered.
+    Chunks of consecutive rows get windows of their own, and each chunk's last
+    rows are carried into the next one, where lags and means look back at
+    them.  ``order`` must make the order total within an id.
     """
     order = order or ["date"]
-    base = base if base is not None else lag_base(df)
     depth = 2 if include_current else 3
     if chunk_rows < depth:
         raise ValueError(f"chunk_rows must be at least {depth}")
-    cols = df.columns
-    pos = sorted_positions(df, [F.col(id_col), *[F.col(c) for c in order]], "_qp")
-    pos = pos.withColumn("_qc", F.floor(F.col("_qp") / F.lit(chunk_rows))).withColumn(
-        "_qo", F.pmod(F.col("_qp"), F.lit(chunk_rows))
-    )
-    w = Window.partitionBy("_qc").orderBy("_qp")
-    lagged = [F.lag(id_col, k).over(w).alias(f"_qid{k}") for k in range(1, depth + 1)]
-    lagged += [F.lag(c, k).over(w).alias(f"_q{k}_{c}") for c in base for k in range(1, depth + 1)]
-    local = pos.select("*", *lagged)
-
-    # Rows at the end of each chunk feed the first rows of the next one.
-    boundary = pos.filter(F.col("_qo") >= chunk_rows - depth).select(
-        F.col("_qp").alias("_bp"), F.col(id_col).alias("_bid"), *[F.col(c).alias(f"_b_{c}") for c in base]
-    )
-    heads = local.filter(F.col("_qo") < depth)
-    body = local.filter(F.col("_qo") >= depth)
-    for k in range(1, depth + 1):
-        fill = boundary.select(
-            (F.col("_bp") + k).alias("_qp"),
-            F.col("_bid").alias(f"_fid{k}"),
-            *[F.col(f"_b_{c}").alias(f"_f{k}_{c}") for c in base],
-        )
-        heads = heads.join(fill, "_qp", "left")
-        needs = F.col("_qo") < k
-        heads = heads.withColumn(f"_qid{k}", F.when(needs, F.col(f"_fid{k}")).otherwise(F.col(f"_qid{k}")))
-        for c in base:
-            heads = heads.withColumn(
-                f"_q{k}_{c}", F.when(needs, F.col(f"_f{k}_{c}")).otherwise(F.col(f"_q{k}_{c}"))
-            )
-        heads = heads.drop(f"_fid{k}", *[f"_f{k}_{c}" for c in base])
-    rows = body.unionByName(heads)
-
-    def lag_value(c: str, k: int) -> Column:
-        return F.when(F.col(f"_qid{k}").eqNullSafe(F.col(id_col)), F.col(f"_q{k}_{c}"))
-
-    new: list[Column] = []
-    for c in base:
-        l1, l2 = lag_value(c, 1), lag_value(c, 2)
-        window = [l2, l1, F.col(c)] if include_current else [lag_value(c, 3), l2, l1]
-        new += [l1.alias(f"{c}_L1"), l2.alias(f"{c}_L2"), _mean_of_present(window).alias(f"{c}_MA3")]
-    return rows.select(*[F.col(c) for c in cols], *new)
-
-
-def largest_group(df: DataFrame, id_col: str) -> int:
-    """Row count (or a recorded upper bound) of the largest ``id_col`` group.
-
-    A bound stored in the column's ``max_rows_per_id`` metadata (set when ids
-    are assigned from a dictionary that counts rows) is used as is; otherwise
-    one aggregate counts the rows per id.
-    """
-    bound = df.schema[id_col].metadata.get("max_rows_per_id")
-    if bound is not None:
-        return int(bound)
-    row = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()
-    return int(row["m"] or 0)
-
-
-def lag_features(
-    df: DataFrame,
-    id_col: str = "id",
-    order: list[str] | None = None,
-    base: list[str] | None = None,
-    include_current: bool = True,
-    max_window_rows: int = 1_000_000,
-    chunk_rows: int = 100_000,
-) -> DataFrame:
-    """Lags and moving means, choosing the plan from a size check of the largest id.
-
-    Ids whose rows fit a window partition (the usual panel: one row per
-    month) use one plain window; when some id holds more than
-    ``max_window_rows`` rows (for example the NULL-key group of a supplied
-    panel) the chunked plan keeps every task bounded.
-    """
-    if largest_group(df, id_col) <= max_window_rows:
-        return add_lags_rolling(df, id_col, order, base, include_current)
-    return add_lags_rolling_chunked(df, id_col, order, base, include_current, chunk_rows)
+    placed = sorted_positions(df, [F.col(id_col), *[F.col(c) for c in order]], "_qp")
+    chunk = F.floor(F.col("_qp") / F.lit(chunk_rows))
+    own = placed.withColumns({"_qc": chunk, "_carried": F.lit(False)})
+    last = placed.where(F.pmod("_qp", F.lit(chunk_rows)) >= chunk_rows - depth)
+    rows = own.unionByName(last.withColumns({"_qc": chunk + 1, "_carried": F.lit(True)}))
+    base = base if base is not None else lag_base(df)
+    return add_lags_rolling(rows, ["_qc", id_col], ["_qp"], base, include_current).where("NOT _carried").drop("_qp", "_qc", "_carried")

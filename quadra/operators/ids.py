@@ -43,17 +43,19 @@ def sorted_positions(df: DataFrame, order: list[Column], pos_col: str) -> DataFr
     )
 
 
+def _code(key_col: str, position: str) -> Column:
+    """Positions of keys as codes; the NULL key, which is last, gets -1."""
+    return F.when(F.col(key_col).isNull(), F.lit(-1)).otherwise(F.col(position)).cast("int")
+
+
 def sorted_codes(keys: DataFrame, key_col: str, code_col: str = "id") -> DataFrame:
     """Code each distinct non-null ``key_col`` by its rank in binary (code-point) order.
 
     ``keys`` holds one row per distinct key (NULL allowed); other columns are
     kept.  The NULL key, if present, gets code -1.
     """
-    named = keys.filter(F.col(key_col).isNotNull())
-    coded = sorted_positions(named, [F.col(key_col).asc()], code_col)
-    coded = coded.withColumn(code_col, F.col(code_col).cast("int"))
-    nulls = keys.filter(F.col(key_col).isNull()).withColumn(code_col, F.lit(-1).cast("int"))
-    return coded.unionByName(nulls.select(*coded.columns))
+    placed = sorted_positions(keys, [F.col(key_col).asc_nulls_last()], code_col)
+    return placed.withColumn(code_col, _code(key_col, code_col))
 
 
 def first_seen_codes(
@@ -69,13 +71,10 @@ def first_seen_codes(
     keys = df.groupBy(key_col).agg(
         F.min(order_col).alias(first_col), F.count(F.lit(1)).alias("n_rows")
     )
-    named = keys.filter(F.col(key_col).isNotNull())
-    coded = sorted_positions(named, [F.col(first_col).asc(), F.col(key_col).asc()], code_col)
-    coded = coded.withColumn(code_col, F.col(code_col).cast("int"))
-    nulls = keys.filter(F.col(key_col).isNull()).withColumn(code_col, F.lit(-1).cast("int"))
-    return coded.unionByName(nulls.select(*coded.columns)).select(
-        key_col, code_col, first_col, "n_rows"
-    )
+    order = [F.col(key_col).isNull(), F.col(first_col).asc(), F.col(key_col).asc()]
+    # The grouping is read twice, to find the ranges of the sort and to sort: keep it.
+    placed = sorted_positions(materialize(keys), order, code_col)
+    return placed.select(key_col, _code(key_col, code_col).alias(code_col), first_col, "n_rows")
 
 
 def attach_codes(
@@ -83,15 +82,13 @@ def attach_codes(
 ) -> DataFrame:
     """Left-join the codes of ``key_col`` onto ``df``; a NULL key gets -1.
 
-    NULL keys never enter the join: they would all hash to one shuffle
-    partition, so they get -1 directly and are unioned back.  The code table
-    has one row per key, so a hot named key only meets one partner row; AQE
-    splits a skewed partition at run time and turns the join into a broadcast
-    when the measured code table is small.
+    Rows with a NULL key match nothing, but would all meet in one shuffle
+    partition: a salt, the partition that they come from, deals them out.  The
+    code table has one row per key, so a hot named key only meets one partner
+    row; AQE splits a skewed partition at run time and turns the join into a
+    broadcast when the measured code table is small.
     """
-    named = codes.filter(F.col(key_col).isNotNull()).select(key_col, code_col)
-    cols = [*df.columns, code_col]
-    joined = df.filter(F.col(key_col).isNotNull()).join(named, on=key_col, how="left")
-    joined = joined.withColumn(code_col, F.coalesce(F.col(code_col), F.lit(-1)).cast("int"))
-    nulls = df.filter(F.col(key_col).isNull()).withColumn(code_col, F.lit(-1).cast("int"))
-    return joined.select(*cols).unionByName(nulls.select(*cols))
+    salt = F.when(F.col(key_col).isNull(), F.spark_partition_id()).otherwise(F.lit(-1))
+    named = codes.select(key_col, F.lit(-1).alias("_qd_salt"), code_col)
+    joined = df.withColumn("_qd_salt", salt).join(named, [key_col, "_qd_salt"], "left")
+    return joined.select(*df.columns, F.coalesce(F.col(code_col), F.lit(-1)).cast("int").alias(code_col))

@@ -2,141 +2,124 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, and a global quantile is one group: on a large training
-set that buffer lands in a single task.  Here the order statistics needed by
-each quantile are found by histogram refinement instead:
-
-1. one pass counts each column's values and their range;
-2. each pass buckets the values inside every open bracket (``buckets`` per
-   bracket, counts plus min/max per bucket) and narrows the bracket to the
-   bucket holding the wanted rank;
-3. once a bracket holds at most ``final_rows`` values (or a single distinct
-   value) those values are collected, sorted and indexed.
-
-Every pass is one distributed aggregation whose output is bounded by
-brackets x buckets, and the last step collects at most ``final_rows`` values
-per bracket.  The result equals the sorted-array definition
+set that buffer lands in a single task.  Here each wanted value is closed in:
+
+1. one pass sketches approximate quantiles a little below and above the wanted rank;
+2. one pass counts the values below, at and between these two, exactly;
+3. one pass collects the values in between.
+
+Where more than ``most_collected`` values lie between, the first two steps are
+repeated among them; each repeat leaves a small fraction (``4 / accuracy``).
+The result equals the sorted-array definition
 ``x[k] + (h - k) * (x[k+1] - x[k])`` with ``h = (n - 1) * q``, ``k = floor(h)``.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _long_form(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
-    """``(c, v)`` rows: one per non-NULL value of each column (c is the column's index)."""
-    names = list(cols)
-    packed = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("c"), cols[n].cast("double").alias("v")) for i, n in enumerate(names)])
-        ).alias("p")
-    )
-    return packed.select("p.c", "p.v").filter(F.col("v").isNotNull())
+@dataclass
+class _Wanted:
+    """The value of one rank: among ``n`` values strictly between two bounds, after ``skip`` of them."""
+
+    column: Column
+    skip: int
+    n: int
+    low: float = -math.inf
+    high: float = math.inf
+    found: float | None = None
+
+    def inside(self) -> Column:
+        """The column's value where it lies between the bounds, else NULL (infinities are bounds of their own)."""
+        above = F.lit(True) if self.low == -math.inf else self.column > self.low
+        below = F.lit(True) if self.high == math.inf else self.column < self.high
+        return F.when(above & below, self.column)
+
+    def narrow(self, low: float, high: float, below: int, at_low: int, between: int, at_high: int) -> None:
+        """Takes over the part that holds the rank, from counts of what the new bounds cut."""
+        steps = [
+            (below, self.low, low, None),
+            (at_low, low, low, low),
+            (between, low, high, None),
+            (at_high, high, high, high),
+            (self.n - below - at_low - between - at_high, high, self.high, None),
+        ]
+        for count, first, last, value in steps:
+            if self.skip < count:
+                self.low, self.high, self.n, self.found = first, last, count, value
+                return
+            self.skip -= count
+
+
+def _sketch_and_count(df: DataFrame, wanted: list[_Wanted], accuracy: int) -> None:
+    """Closes in on each wanted value: one pass for approximate neighbours, one for exact counts."""
+    margin = 2 / accuracy
+    ends = []
+    for w in wanted:
+        rank = (w.skip + 0.5) / w.n
+        ends.append([max(0.0, rank - margin), min(1.0, rank + margin)])
+    found = df.agg(*[F.percentile_approx(w.inside(), e, accuracy) for w, e in zip(wanted, ends)]).first()
+    counts = []
+    for w, (low, high) in zip(wanted, found):
+        v = w.inside()
+        counts += [F.count_if(v < low), F.count_if(v == low), F.count_if((v > low) & (v < high)), F.count_if((v == high) & (v > low))]
+    exact = df.agg(*[c.alias(f"n{i}") for i, c in enumerate(counts)]).first()
+    for i, (w, (low, high)) in enumerate(zip(wanted, found)):
+        w.narrow(low, high, *exact[4 * i : 4 * i + 4])
+
+
+def _collect(df: DataFrame, wanted: list[_Wanted]) -> None:
+    """Fetches what lies between the bounds of each wanted value; the caller has bounded its size."""
+    parts = F.array(*[F.struct(F.lit(i).alias("i"), w.inside().alias("v")) for i, w in enumerate(wanted)])
+    inside = df.select(F.explode(parts).alias("p")).select("p.*").where("v IS NOT NULL")
+    values: dict[int, list[tuple[float, int]]] = {}
+    for r in inside.groupBy("i", "v").count().collect():
+        values.setdefault(r["i"], []).append((r["v"], r["count"]))
+    for i, w in enumerate(wanted):
+        for value, count in sorted(values[i]):
+            if w.skip < count:
+                w.found = value
+                break
+            w.skip -= count
 
 
 def exact_quantiles(
     df: DataFrame,
     cols: dict[str, Column] | list[str],
     qs: list[float],
-    buckets: int = 1024,
-    final_rows: int = 16_384,
+    accuracy: int = 10_000,
+    most_collected: int = 20_000,
 ) -> dict[str, list[float | None]]:
     """Exact quantiles ``qs`` of each column (NULLs skipped); NULL for an empty column."""
     if isinstance(cols, list):
         cols = {c: F.col(c) for c in cols}
-    names = list(cols)
-    spark = df.sparkSession
-    values = _long_form(df, cols)
-    stats = {r["c"]: r for r in values.groupBy("c").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ).collect()}
-
-    # One bracket per (column, rank) still to resolve: [lo, hi], count of values below lo.
-    wanted: dict[tuple[int, int], dict] = {}
-    for i in range(len(names)):
-        st = stats.get(i)
-        if st is None:
-            continue
-        for q in qs:
-            h = (st["n"] - 1) * q
-            k = int(math.floor(h))
-            for rank in {k, min(k + 1, st["n"] - 1)}:
-                wanted[(i, rank)] = {"lo": st["lo"], "hi": st["hi"], "below": 0, "count": st["n"]}
-    found: dict[tuple[int, int], float] = {}
-
-    # Columns that are small as a whole are sorted in one bounded collect.
-    whole = {t: b for t, b in wanted.items() if b["count"] <= final_rows}
-    if whole:
-        cols_small = sorted({t[0] for t in whole})
-        rows = values.filter(F.col("c").isin(cols_small)).groupBy("c").agg(
-            F.sort_array(F.collect_list("v")).alias("vs")
-        ).collect()
-        sorted_vals = {r["c"]: r["vs"] for r in rows}
-        for t in whole:
-            found[t] = sorted_vals[t[0]][t[1]]
-
-    while True:  # every pass narrows each bracket to one of its buckets
-        open_ = {t: b for t, b in wanted.items() if t not in found}
-        for t, b in list(open_.items()):
-            if b["lo"] == b["hi"]:
-                found[t] = b["lo"]
-                del open_[t]
-        small = {t: b for t, b in open_.items() if b["count"] <= final_rows}
-        large = {t: b for t, b in open_.items() if t not in small}
-        if small:
-            _resolve_small(spark, values, small, found)
-        if not large:
-            break
-        rows = [(j, t[0], float(b["lo"]), float(b["hi"])) for j, (t, b) in enumerate(large.items())]
-        brackets = spark.createDataFrame(rows, "t int, c int, lo double, hi double")
-        inside = values.join(F.broadcast(brackets), "c").filter(
-            (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-        )
-        width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
-        bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
-        hist = inside.groupBy("t", bucket.alias("b")).agg(
-            F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
-        ).collect()
-        by_target: dict[int, list] = {}
-        for r in hist:
-            by_target.setdefault(r["t"], []).append(r)
-        for j, (t, b) in enumerate(large.items()):
-            below = b["below"]
-            for r in sorted(by_target.get(j, []), key=lambda r: r["b"]):
-                if below + r["n"] > t[1]:
-                    wanted[t] = {"lo": r["lo"], "hi": r["hi"], "below": below, "count": r["n"]}
-                    break
-                below += r["n"]
-
-    out: dict[str, list[float | None]] = {}
-    for i, name in enumerate(names):
-        st = stats.get(i)
-        if st is None:
-            out[name] = [None for _ in qs]
-            continue
-        res = []
-        for q in qs:
-            h = (st["n"] - 1) * q
-            k = int(math.floor(h))
-            lo_v = found[(i, k)]
-            hi_v = found[(i, min(k + 1, st["n"] - 1))]
-            res.append(lo_v + (h - k) * (hi_v - lo_v))
-        out[name] = res
-    return out
-
-
-def _resolve_small(spark, values: DataFrame, brackets: dict, found: dict) -> None:
-    """Collect the (bounded) values of each small bracket and pick the wanted rank."""
-    rows = [(j, t[0], float(b["lo"]), float(b["hi"])) for j, (t, b) in enumerate(brackets.items())]
-    table = spark.createDataFrame(rows, "t int, c int, lo double, hi double")
-    inside = values.join(F.broadcast(table), "c").filter(
-        (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-    )
-    collected = inside.groupBy("t").agg(F.sort_array(F.collect_list("v")).alias("vs")).collect()
-    by_target = {r["t"]: r["vs"] for r in collected}
-    for j, (t, b) in enumerate(brackets.items()):
-        vs = by_target[j]
-        found[t] = vs[t[1] - b["below"]]
+    cols = {name: c.cast("double") for name, c in cols.items()}
+    sizes = dict(zip(cols, df.agg(*[F.count(c) for c in cols.values()]).first()))
+    wanted: dict[tuple[str, int], _Wanted] = {}
+    for name, n in sizes.items():
+        for q in qs if n else []:
+            k = math.floor((n - 1) * q)
+            for rank in (k, min(k + 1, n - 1)):
+                wanted.setdefault((name, rank), _Wanted(cols[name], rank, n))
+    large = list(wanted.values())
+    while large:
+        _sketch_and_count(df, large, accuracy)
+        large = [w for w in large if w.found is None and w.n > most_collected]
+    if rest := [w for w in wanted.values() if w.found is None]:
+        _collect(df, rest)
+
+    def quantile(name: str, q: float) -> float | None:
+        n = sizes[name]
+        if not n:
+            return None
+        h = (n - 1) * q
+        k = math.floor(h)
+        low, high = (wanted[name, rank].found for rank in (k, min(k + 1, n - 1)))
+        return low + (h - k) * (high - low)
+
+    return {name: [quantile(name, q) for q in qs] for name in cols}

@@ -50,7 +50,7 @@ def unit_features_all(
     cols = [order_col if c == "line_no" else c for c in LOADED_COLS if c in loaded.columns or c == "line_no"]
     extra = [c for c in loaded.columns if c not in cols]
     base = [c for c in SUPPLIED_BASE if c in loaded.columns]
-    return FT.lag_features(
+    return FT.add_lags_rolling_chunked(
         loaded.select(*cols, *extra), "id", ["date", order_col], base, include_current=include_current
     )
 

@@ -16,8 +16,6 @@ from quadra.operators.ids import attach_codes, first_seen_codes
 
 # Columns tried, in order, when the panel has no ``id``.
 ID_SOURCES = ["bairro", "ID", "unidade"]
-# Column-metadata key holding an upper bound on the rows of any one id.
-MAX_ROWS_PER_ID = "max_rows_per_id"
 # Columns that are numbers even when they arrive as text.
 MEASURES = {"preco_m2", "preco", "area_m2", "quartos", "suites", "banheiros", "vagas"}
 # Text columns that are keys, never measures.
@@ -84,10 +82,6 @@ def load_unit_panel(
     if source is not None:
         codes = first_seen_codes(out, source, order_col, "id")
         out = attach_codes(out, codes, source, "id")
-        # The dictionary counts rows per key: record the largest as an upper bound
-        # on rows per id, so window planning needs no extra pass over the rows.
-        largest = codes.agg(F.max("n_rows")).first()[0] or 0
-        out = out.withColumn("id", F.col("id").alias("id", metadata={MAX_ROWS_PER_ID: int(largest)}))
         ordered = []
         for c in df.columns:
             ordered.append(c)

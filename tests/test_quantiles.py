@@ -1,4 +1,4 @@
-"""Exact quantiles by histogram refinement equal the sorted-array definition."""
+"""Exact quantiles by narrowing sketches equal the sorted-array definition."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ QS = [0.0, 0.25, 0.5, 0.75, 0.8, 1.0]
 )
 def test_matches_numpy_with_many_refinement_passes(spark, xs, parts):
     df = spark.createDataFrame([(x,) for x in xs], "x double").repartition(parts)
-    got = exact_quantiles(df, ["x"], QS, buckets=4, final_rows=3)["x"]
+    got = exact_quantiles(df, ["x"], QS, accuracy=10, most_collected=3)["x"]
     vals = np.array([x for x in xs if x is not None])
     if len(vals) == 0:
         assert got == [None] * len(QS)
@@ -31,5 +31,5 @@ def test_skewed_column_with_heavy_mass(spark):
     rng = np.random.default_rng(3)
     vals = np.concatenate([np.zeros(20000), rng.lognormal(size=20000) * 1e5])
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
-    got = exact_quantiles(df, ["x"], QS, buckets=32, final_rows=50)["x"]
+    got = exact_quantiles(df, ["x"], QS, accuracy=50, most_collected=50)["x"]
     assert got == pytest.approx(list(np.quantile(vals, QS)), rel=1e-12)
