@@ -1,8 +1,7 @@
 """Streaming jobs: the sale panel and per-month metrics kept current as rows arrive.
 
-Each job streams its table's files, folds them into a durable streaming
-aggregate (checkpointed progress and state), and reads the current result
-from the stored snapshot.  A later call with the same ``state_dir`` goes on
+Each job streams its table's files, stores additive sums for every batch
+(with checkpointed progress), and adds them up for the current result.  A later call with the same ``state_dir`` goes on
 where the last one stopped and reads new files only.
 """
 

@@ -1,8 +1,12 @@
-"""Shared pieces of the streaming jobs: file-stream sources and snapshot sinks."""
+"""Shared pieces of the streaming jobs: file-stream sources and sums kept by batch."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadra.sources.tables import table_path
@@ -35,29 +39,39 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return parquet_stream(spark, tables_dir, f"{name}.parquet")
 
 
-def run_snapshot_stream(
-    aggregate: DataFrame, snapshot_dir: str, checkpoint_dir: str, until_caught_up: bool = True
+def run_sums_stream(
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    sums_dir: str,
+    checkpoint_dir: str,
+    until_caught_up: bool = True,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode, overwriting ``snapshot_dir`` every batch.
+    """Stores the additive sums that ``summarise`` gives for each batch of a stream.
 
-    Progress and aggregation state live in ``checkpoint_dir``: a restarted
-    query resumes from the last committed batch, and because each batch
-    rewrites the whole (bounded) aggregate, a replayed batch cannot count
-    rows twice.  With ``until_caught_up`` the query processes what is
-    available and stops.
+    A batch writes its own groups only, to a new folder, and then a line that
+    says so: readers see it whole or not at all.  A batch that runs again after
+    a crash adds another such line, and ``read_sums`` takes one of each batch.
+    Progress lives in ``checkpoint_dir``.  With ``until_caught_up`` the query
+    processes what is available and stops.
     """
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(snapshot_dir)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        part = f"{batch_id}-{uuid.uuid4().hex}"
+        summarise(batch).write.parquet(f"{sums_dir}/parts/{part}")
+        line = batch.sparkSession.createDataFrame([(batch_id, part)], "batch long, part string")
+        line.coalesce(1).write.mode("append").parquet(f"{sums_dir}/written")
 
-    writer = (
-        aggregate.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_batch)
-    )
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     if until_caught_up:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
     if until_caught_up:
         query.awaitTermination()
     return query
+
+
+def read_sums(spark: SparkSession, sums_dir: str, keys: list[str]) -> DataFrame:
+    """The sums of all batches written so far, by ``keys``."""
+    written = spark.read.parquet(f"{sums_dir}/written").groupBy("batch").agg(F.min("part").alias("part"))
+    parts = spark.read.parquet(*[f"{sums_dir}/parts/{r.part}" for r in written.collect()])
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in keys])

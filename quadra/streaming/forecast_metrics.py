@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quadra.functions import mape_sum_terms, month_label
 from quadra.operators.evaluation import ENET, HGB, LOSER_WEIGHT, Y
-from quadra.streaming.common import run_snapshot_stream
+from quadra.streaming.common import read_sums, run_sums_stream
 
 
 def _sums(y: Column, p: Column, tag: str) -> list[Column]:
@@ -26,12 +26,12 @@ def _sums(y: Column, p: Column, tag: str) -> list[Column]:
     ]
 
 
-def metrics_state(forecasts_stream: DataFrame, loser_weight: float = LOSER_WEIGHT) -> DataFrame:
-    """Streaming aggregate per month: additive sums for each model and both blends."""
+def metrics_sums(forecasts: DataFrame, loser_weight: float = LOSER_WEIGHT) -> DataFrame:
+    """Additive sums per month for each model and both blends."""
     y, h, e = F.col(Y), F.col(HGB), F.col(ENET)
     blend_low = F.lit(loser_weight) * h + F.lit(1.0 - loser_weight) * e
     blend_one = F.lit(1.0) * h + F.lit(0.0) * e
-    return forecasts_stream.groupBy(month_label(F.col("date")).alias("mes")).agg(
+    return forecasts.groupBy(month_label(F.col("date")).alias("mes")).agg(
         F.count(F.lit(1)).alias("n_test"),
         *_sums(y, h, "hgb"),
         *_sums(y, e, "enet"),
@@ -41,14 +41,14 @@ def metrics_state(forecasts_stream: DataFrame, loser_weight: float = LOSER_WEIGH
 
 
 def update_metrics_state(
-    forecasts_stream: DataFrame, snapshot_dir: str, checkpoint_dir: str, until_caught_up: bool = True
+    forecasts_stream: DataFrame, sums_dir: str, checkpoint_dir: str, until_caught_up: bool = True
 ):
-    return run_snapshot_stream(metrics_state(forecasts_stream), snapshot_dir, checkpoint_dir, until_caught_up)
+    return run_sums_stream(forecasts_stream, metrics_sums, sums_dir, checkpoint_dir, until_caught_up)
 
 
-def read_metrics_by_month(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def read_metrics_by_month(spark: SparkSession, sums_dir: str) -> DataFrame:
     """Per-month metrics from the stored sums, with the blend chosen from the global MAPEs."""
-    state = spark.read.parquet(snapshot_dir)
+    state = read_sums(spark, sums_dir, ["mes"])
     totals = state.agg(
         F.try_divide(F.sum("hgb_ape"), F.sum("hgb_n")).alias("g_hgb"),
         F.try_divide(F.sum("enet_ape"), F.sum("enet_n")).alias("g_enet"),

@@ -10,7 +10,7 @@ from quadra.operators import evaluation as E
 from quadra.operators import listings as L
 from quadra.sources.tables import read_table
 from quadra.streaming.common import parquet_stream
-from quadra.streaming.forecast_metrics import read_metrics_by_month, update_metrics_state
+from quadra.streaming.forecast_metrics import metrics_sums, read_metrics_by_month, update_metrics_state
 from quadra.streaming.sale_panel import read_panel, update_panel_state
 from tests.conftest import assert_frames_match
 
@@ -59,3 +59,23 @@ def test_panel_stream_keeps_late_rows_and_recodes(spark, small_dir, workdir):
     got = read_panel(spark, state).toPandas()
     exp = L.build_panel(listings, L.SALE)[0].toPandas()
     assert_frames_match(got, exp)
+
+
+def test_batches_that_break_off_or_run_again_change_nothing(spark, odd_dir, workdir):
+    forecasts = read_table(spark, odd_dir, "forecasts")
+    staged = _land(forecasts, os.path.join(workdir, "staged"), 2, seed=5)
+    landing = os.path.join(workdir, "landing")
+    sums, ckpt = os.path.join(workdir, "sums"), os.path.join(workdir, "ckpt")
+    _move_in(spark, staged[0], landing, "b0")
+    update_metrics_state(parquet_stream(spark, landing + "/*", "*.parquet"), sums, ckpt)
+    before = read_metrics_by_month(spark, sums).toPandas()
+    first = os.listdir(f"{sums}/parts")
+
+    # A batch that broke off while it wrote: sums without their line.  Made up for the test.
+    metrics_sums(forecasts).write.parquet(f"{sums}/parts/1-broken")
+    assert_frames_match(read_metrics_by_month(spark, sums).toPandas(), before)
+
+    # The first batch runs again, as after a crash before its progress was stored.
+    update_metrics_state(parquet_stream(spark, landing + "/*", "*.parquet"), sums, os.path.join(workdir, "other"))
+    assert len(os.listdir(f"{sums}/parts")) == len(first) + 2
+    assert_frames_match(read_metrics_by_month(spark, sums).toPandas(), before)
