@@ -8,7 +8,7 @@ step groups of equal size and like attention cost, across all documents.
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,17 +19,20 @@ from pyspark.sql import functions as F
 
 from quadra.llm.python_tasks import map_batches
 from quadra.llm.tokens import encoder, slices
-from quadra.operators.ids import sorted_positions
 from quadra.runtime import materialize
 
 #: Window lengths from long to short; each is half of the one before.
 TIERS = (1024, 512, 256, 128)
-PACKED_NAMES = ["doc_id", "start", "tokens", "doc_tokens", "sequence_id", "offset", "window", "cost"]
-PACKED_TYPES = [pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 3, pa.int32(), pa.int64()]
+PACKED_NAMES = ["doc_id", "start", "tokens", "doc_tokens", "sequence_id", "offset", "window", "cost_class", "place"]
+PACKED_TYPES = [pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 3, pa.int32(), pa.int32(), pa.int64()]
 PACKED_SCHEMA = (
     "doc_id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long, "
-    "window int, cost long"
+    "window int, cost_class int, place long"
 )
+#: Sequence ids hold the partition above this many bits, and the window's number in it below.
+PARTITION_BITS = 40
+#: Attention costs of one length are told apart in so many steps.
+COST_CLASSES = 8
 
 Piece = tuple[int, int, int]  # document's place in the block, first id, number of ids
 
@@ -84,28 +87,31 @@ def pack_block(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> Iterator[t
         yield top, pieces
 
 
-def step_groups(windows: DataFrame, step_tokens: int) -> DataFrame:
-    """Deals windows (sequence_id, window, cost) of one length to groups of ``step_tokens`` ids.
+def step_groups(packed: DataFrame, step_tokens: int) -> DataFrame:
+    """Adds ``step_group`` to pieces of windows: windows of one length are dealt to groups of ``step_tokens`` ids.
 
-    Columns: sequence_id, step_group.  Windows are dealt to and fro by falling
-    attention cost, so groups of one length differ by one window at most.
+    Windows count in the order of their cost class, then of the partition that
+    packed them and their ``place`` in it, and are dealt to and fro in that
+    order.  So groups of one length differ by one window at most and cost about
+    the same.  Pieces stay where they are: only counts by partition are put
+    together and sent out, at most a few dozen rows for each partition.
     """
-    order = [F.col("window"), F.col("cost").desc(), F.col("sequence_id")]
-    placed = sorted_positions(windows, order, "position")
-    before = Window.orderBy("window").rowsBetween(Window.unboundedPreceding, -1)
-    tiers = windows.groupBy("window").agg(F.count("*").alias("n"))
-    tiers = tiers.withColumn("groups", F.ceil(F.col("n") * F.col("window") / F.lit(step_tokens)))
-    tiers = tiers.select(
-        "window",
-        "groups",
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_position"),
-        F.coalesce(F.sum("groups").over(before), F.lit(0)).alias("first_group"),
+    part = F.shiftright("sequence_id", PARTITION_BITS).alias("part")
+    counts = packed.where("offset = 0").groupBy(part, "window", "cost_class").agg(F.count("*").alias("n"))
+    counts = materialize(counts)
+    own = Window.partitionBy("window").orderBy(F.desc("cost_class"), "part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("part", "window", "cost_class", F.coalesce(F.sum("n").over(own), F.lit(0)).alias("before"))
+    tiers = counts.groupBy("window").agg(F.ceil(F.sum("n") * F.col("window") / F.lit(step_tokens)).alias("groups"))
+    shorter = Window.orderBy("window").rowsBetween(Window.unboundedPreceding, -1)
+    tiers = tiers.withColumn("first_group", F.coalesce(F.sum("groups").over(shorter), F.lit(0)))
+    placed = packed.withColumn("part", part).join(
+        F.broadcast(starts.join(F.broadcast(tiers), "window")), ["part", "window", "cost_class"]
     )
-    rank = F.col("position") - F.col("first_position")
-    place = rank % F.col("groups")
+    rank = F.col("before") + F.col("place")
+    turn = rank % F.col("groups")
     back = F.floor(rank / F.col("groups")) % 2 == 1
-    group = F.col("first_group") + F.when(back, F.col("groups") - 1 - place).otherwise(place)
-    return placed.join(F.broadcast(tiers), "window").select("sequence_id", group.alias("step_group"))
+    group = F.col("first_group") + F.when(back, F.col("groups") - 1 - turn).otherwise(turn)
+    return placed.withColumn("step_group", group)
 
 
 def pack_documents(
@@ -124,8 +130,8 @@ def pack_documents(
     ids before the piece and ``offset`` those before it in its window.  Each
     document ends with ``end_id``, so a null or empty text gives one piece of
     one id.  Rows are packed where they are read, a few MB at a time, and each
-    block pads one window at most; the packed rows are written once and joined
-    with the step groups of all windows.  Repeated documents are packed each on
+    block pads one window at most; the packed rows are written once, and windows
+    are dealt to step groups across all of them.  Repeated documents are packed each on
     its own, an empty table gives no rows, and other columns are ignored.
     """
     if any(a != 2 * b for a, b in zip(tiers, tiers[1:], strict=False)):
@@ -135,22 +141,23 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(shared.value)
-        sequence = TaskContext.get().partitionId() << 40
+        sequence = TaskContext.get().partitionId() << PARTITION_BITS
+        placed: Counter[tuple[int, int]] = Counter()
         for block in (b for batch in batches for b in slices(batch, "text")):
             ids = block["id"].to_pylist()
             tokens = [t + end for t in words.encode(block["text"].to_pylist())]
             rows = []
             for window, pieces in pack_block([len(t) // 4 for t in tokens], tiers):
-                offset, cost = 0, sum(length * length for _, _, length in pieces)
+                offset, cost = 0, COST_CLASSES * sum(length * length for _, _, length in pieces) // window**2
                 for doc, start, length in pieces:
                     part = tokens[doc][4 * start : 4 * (start + length)]
-                    rows.append((ids[doc], start, part, len(tokens[doc]) // 4, sequence, offset, window, cost))
+                    rows.append((ids[doc], start, part, len(tokens[doc]) // 4, sequence, offset, window, cost, placed[window, cost]))
                     offset += length
                 sequence += 1
+                placed[window, cost] += 1
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), PACKED_TYPES, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, PACKED_NAMES)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     packed = materialize(map_batches(rows, pack, PACKED_SCHEMA))
-    groups = step_groups(packed.where("offset = 0").select("sequence_id", "window", "cost"), step_tokens)
-    return packed.join(groups, "sequence_id").select(*PACKED_NAMES[:-1], "step_group")
+    return step_groups(packed, step_tokens).select(*PACKED_NAMES[:-2], "step_group")

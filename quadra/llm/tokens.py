@@ -67,8 +67,7 @@ class WordEncoder:
         words = [WORDS.findall(t) if t else [] for t in texts]
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        new = [w for w in set(chain.from_iterable(words)) if w not in self.known]
-        found = self._learn(new)
+        found = self._learn(list(set(chain.from_iterable(words)).difference(self.known)))
         self.known.update(found)
         out = [b"".join(map(self.known.__getitem__, w)) for w in words]
         for w in found:
