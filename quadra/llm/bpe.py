@@ -92,8 +92,8 @@ SELECT word, string_agg(piece, '' ORDER BY pos) AS text FROM letters JOIN vocabu
 
 #: Bytes from which a word is a very long one, and rounds of one query.
 LONG_WORD, LONG_ROUNDS = 200, 16
-#: Words of one query, text encoded at once, and words that a worker keeps.
-QUERY_WORDS, BLOCK_BYTES, KEPT = 20_000, 2_000_000, 250_000
+#: Words of one query, text encoded at once, and runs of text and contracted words that a worker keeps.
+QUERY_WORDS, BLOCK_BYTES, KEPT, KEPT_WORDS = 20_000, 2_000_000, 250_000, 600_000
 
 _CODERS: dict[int, SqlBpe] = {}
 
@@ -107,7 +107,7 @@ class SqlBpe:
     """Encodes and decodes with one vocabulary; keeps the words that it has met."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.pattern = ranks, regex.compile(pattern)
+        self.ranks, self.pattern, self.usual = ranks, regex.compile(pattern), pattern == SPLIT_PATTERN
         self.letters = np.array([ranks[bytes([i])] for i in range(256)], dtype="<u4")
         pairs = [
             (ranks[t[:i]] << 32 | ranks[t[i:]], rank)
@@ -123,6 +123,7 @@ class SqlBpe:
             self.db.register("source", table)
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM source")
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def _rows(self, lengths: np.ndarray, ids: np.ndarray) -> None:
         """Fills the table ``letters`` with the ids of words of these lengths."""
@@ -151,7 +152,10 @@ class SqlBpe:
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Little-endian 32-bit ids of words of the split pattern."""
-        raw = {w: w.encode() for w in words}
+        if len(self.words) > KEPT_WORDS:
+            self.words.clear()
+        known = {w: self.words[w] for w in words if w in self.words}
+        raw = {w: w.encode() for w in words if w not in known}
         found = {w: np.uint32(self.ranks[b]).tobytes() for w, b in raw.items() if b in self.ranks}
         rest = [w for w in raw if w not in found]
         for query, rounds, own in (
@@ -161,14 +165,21 @@ class SqlBpe:
             if own:
                 for part in (own[i : i + QUERY_WORDS] for i in range(0, len(own), QUERY_WORDS)):
                     found |= zip(part, self._contract([raw[w] for w in part], query, rounds), strict=True)
-        return found
+        self.words.update((w, found[w]) for w in rest if len(w) <= KEPT_LENGTH)
+        return found | known
+
+    def _split(self, run: str) -> list[str]:
+        """Words of a run; the usual pattern keeps letters together, with the space before them."""
+        if self.usual and run[run[0] == " " :].isalpha():
+            return [run]
+        return self.pattern.findall(run)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text; a null text has none."""
         runs = [WORDS.findall(t) if t else [] for t in texts]
         if len(self.known) > KEPT:
             self.known.clear()
-        new = {r: self.pattern.findall(r) for r in set(chain.from_iterable(runs)) if r not in self.known}
+        new = {r: self._split(r) for r in set(chain.from_iterable(runs)).difference(self.known)}
         words = self.encode_words(list(set(chain.from_iterable(new.values()))))
         self.known.update((r, b"".join(map(words.__getitem__, w))) for r, w in new.items())
         out = [b"".join(map(self.known.__getitem__, r)) for r in runs]

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 #: Characters with Unicode's White_Space property, which the split patterns call white space.
 WHITE = "\t-\r \x85\xa0  -     　"
 WORDS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+MARKS = ".,"
 #: Words whose ids a worker keeps at once, and the longest word that it keeps.
 KEPT_WORDS, KEPT_LENGTH = 1_000_000, 40
 
@@ -42,12 +43,21 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model.decode())
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
-        self.line = self._ids(["\n"])[0]
+        self.line, *marks = self._ids(["\n", *MARKS])
+        self.marks = {mark: ids.tobytes() for mark, ids in zip(MARKS, marks, strict=True)}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4") for e in encoded]
 
+    def _learn_marked(self, new: set[str]) -> dict[str, bytes]:
+        """Ids of words; a full stop or comma after a letter is a token of its own, so the word before it may be known."""
+        marked = {w: w[:-1] for w in new if w[-1] in MARKS and w[-2:-1].isalpha()}
+        found = self._learn(list(new.difference(marked).union(marked.values()).difference(self.known)))
+        for word, bare in marked.items():
+            found[word] = (found.get(bare) or self.known[bare]) + self.marks[word[-1]]
+        return found
+
     def _learn(self, new: list[str]) -> dict[str, bytes]:
         """Ids of words, many to a call: a line end between two words is a token of its own."""
         plain = [w for w in new if w[0] == " " and len(w) > 1 and not w[1].isspace() or not w[0].isspace()]
@@ -67,7 +77,7 @@ class WordEncoder:
         words = [WORDS.findall(t) if t else [] for t in texts]
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        found = self._learn(list(set(chain.from_iterable(words)).difference(self.known)))
+        found = self._learn_marked(set(chain.from_iterable(words)).difference(self.known))
         self.known.update(found)
         out = [b"".join(map(self.known.__getitem__, w)) for w in words]
         for w in found:
