@@ -2,9 +2,11 @@
 
 Similar sets share one of their rarest shingles (their prefixes), so documents
 meet under the shingles of their prefixes.  Documents with the same set are one
-group from the start and travel once.  Under each shingle every set is first
-tried against one of another group, a few times over; then only pairs that are
-still apart are left, and all of them are tried.
+from the start and travel once.  Only groups matter, not every link in them, so
+each set is first tried against a few of larger groups, some times over.  What
+is still apart then is compared in full: sets with the same prefix and size are
+dealt as one, pairs of these are filtered by their sizes, and only the pairs
+that are left are taken apart into their members and verified.
 """
 
 from __future__ import annotations
@@ -28,11 +30,13 @@ COUNTERS, COUNTER_CHUNK = 1 << 23, 1 << 13
 #: Text for which a bucket of shingles is made.
 BUCKET_BYTES = 8 << 20
 LAST_ID = (1 << 63) - 1
-#: Rounds in which each set is tried against one other before all pairs that are left.
-TRIALS = 2
+#: Rounds in which each set is tried against a few others before all pairs that are left, and how many.
+TRIALS, PARTNERS = 4, 8
 #: Similar sets have room for 3/7 of their joint size from the first shingle on that they share.
 ROOMY = "7 * least(x.room, y.room) >= 3 * (x.size + y.size)"
 
+MEETING_SCHEMA = "shingle long, node long, size long, room long, single long, alike long"
+
 _R = 0x9E3779B97F4A7C15
 _SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
@@ -119,9 +123,11 @@ def shingle_counts(rows: DataFrame) -> np.ndarray:
 
 
 def _meetings(rows: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Sets that share a shingle of their prefixes: shingle, node, size, room.
+    """Sets that share a shingle of their prefixes: shingle, node, size, room, single, alike.
 
-    ``room`` counts the set's shingles from this one on, the rarest first.
+    ``room`` counts the set's shingles from this one on, the rarest first;
+    ``single`` counts those that no other text has; ``alike`` is equal for sets
+    with the same prefix and size.
     """
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
@@ -136,36 +142,39 @@ def _meetings(rows: DataFrame, counts: np.ndarray) -> DataFrame:
             place = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
             prefix = once[text] & (place <= sizes[text] - (3 * sizes[text] + 3) // 4)
             extent = (sizes[text] << 32 | sizes[text] - place)[prefix]
+            alone = shared.value[found & np.uint64(COUNTERS - 1)] <= 1
+            single = np.bincount(text, alone, minlength=len(sizes)).astype(np.int64)
             text, found = text[prefix], found[prefix]
+            own, first = np.unique(text, return_index=True)
+            alike = np.zeros(len(sizes), dtype=np.int64)
+            if len(own):
+                total = np.add.reduceat(_mixed(found ^ _PLACES[1]), first)
+                alike[own] = _mixed(total ^ sizes[own].astype(np.uint64)).view(np.int64)
             bucket = ((found >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             used, first = np.unique(bucket[order], return_index=True)
-            payloads = [
-                packer.compress(b"".join(c.tobytes() for c in (np.array([len(own)]), found[own], nodes[text[own]], extent[own])))
-                for own in (np.split(order, first[1:]) if len(order) else [])
-            ]
+            columns = np.stack([found.view(np.int64), nodes[text], extent, single[text], alike[text]])
+            payloads = [packer.compress(columns[:, own].tobytes()) for own in (np.split(order, first[1:]) if len(order) else [])]
             yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(payloads, pa.binary())], ["bucket", "payload"])
 
     def meet(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor()
         parts = []
         for packed in table["payload"]:
-            raw = np.frombuffer(unpack.decompress(packed.as_py()), dtype=np.int64)
-            parts.append(raw[1:].reshape(3, int(raw[0])))
-        shingle, node, extent = np.concatenate(parts, axis=1)
-        order = np.lexsort((node, shingle))
-        shingle, node, extent = shingle[order], node[order], extent[order]
+            parts.append(np.frombuffer(unpack.decompress(packed.as_py()), dtype=np.int64).reshape(5, -1))
+        found = np.concatenate(parts, axis=1)
+        shingle, node, extent, single, alike = found[:, np.lexsort((found[1], found[0]))]
         new = np.ones(len(node), dtype=bool)
         new[1:] = (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])
-        shingle, node, extent = shingle[new], node[new], extent[new]
+        shingle, node, extent, single, alike = (c[new] for c in (shingle, node, extent, single, alike))
         begin = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
         members = np.diff(begin, append=len(shingle))
         met = np.repeat(members > 1, members)
-        columns = [shingle, node, extent >> 32, extent & 0xFFFFFFFF]
-        return pa.table([c[met] for c in columns], ["shingle", "node", "size", "room"])
+        columns = [shingle, node, extent >> 32, extent & 0xFFFFFFFF, single, alike]
+        return pa.table([c[met] for c in columns], ["shingle", "node", "size", "room", "single", "alike"])
 
     payloads = map_batches(rows.select("text"), deal, "bucket int, payload binary")
-    return materialize(map_groups(payloads, ["bucket"], meet, "shingle long, node long, size long, room long"))
+    return materialize(map_groups(payloads, ["bucket"], meet, MEETING_SCHEMA))
 
 
 def _links(pairs: DataFrame, holders: DataFrame, rows: DataFrame) -> DataFrame:
@@ -206,16 +215,49 @@ def _links(pairs: DataFrame, holders: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _still_apart(meetings: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Meetings under shingles where more than one group meets, with the ``component`` of each set."""
+    """Meetings under shingles where more than one group meets, with the ``component`` of each set and its size."""
     if groups is None:
-        return meetings.withColumn("component", F.col("node"))
-    placed = meetings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        return meetings.withColumns({"component": F.col("node"), "members": F.lit(1)})
+    members = materialize(groups.groupBy("component").agg(F.count("*").alias("members")))
+    placed = meetings.join(materialize(groups.join(members, "component")), "node", "left")
+    placed = placed.withColumns({"component": F.coalesce("component", "node"), "members": F.coalesce("members", F.lit(1))})
     placed = materialize(placed)
     several = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     several = materialize(several.where("low < high").select("shingle"))
     return materialize(placed.join(several, "shingle"))
 
 
+def _tries(apart: DataFrame, trial: int) -> DataFrame:
+    """Pairs (a, b) of sets to try: each set with a few of those in other, larger groups that it meets most often.
+
+    Under each shingle a few sets stand for all: in the first trial the one with
+    the fewest shingles of its own, since near copies resemble what they were
+    made from more than each other; later some that a hash picks anew.
+    """
+    turns = [F.xxhash64("node", F.lit(trial), F.lit(i)) for i in range(PARTNERS)] if trial else [F.col("single")]
+    picks = [F.min(F.struct(t.alias("turn"), "members", "component", "node", "size", "room")) for t in turns]
+    stand = apart.groupBy("shingle").agg(F.array_distinct(F.array(*picks)).alias("y"))
+    stand = materialize(stand.select("shingle", F.explode("y").alias("y")))
+    tried = apart.alias("x").join(stand, "shingle").where("x.component <> y.component").where(ROOMY)
+    if trial:
+        tried = tried.where("struct(x.members, x.component) < struct(y.members, y.component)")
+    tried = tried.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).count()
+    best = F.slice(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False), 1, len(turns))
+    return tried.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
+
+
+def _pairs_left(apart: DataFrame) -> DataFrame:
+    """All pairs (a, b) of sets in different groups that could be similar."""
+    alike = apart.groupBy("shingle", "alike", "size", "room").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    alike = materialize(alike)
+    meet = f"x.shingle = y.shingle AND x.alike <= y.alike AND least(x.low, y.low) < greatest(x.high, y.high) AND {ROOMY}"
+    pairs = alike.alias("x").join(alike.alias("y"), F.expr(meet))
+    pairs = materialize(pairs.select(F.col("x.alike").alias("alike_a"), F.col("y.alike").alias("alike_b")).distinct())
+    members = materialize(apart.select("alike", "node", "component").distinct())
+    pairs = pairs.join(members.toDF("alike_a", "a", "component_a"), "alike_a").join(members.toDF("alike_b", "b", "component_b"), "alike_b")
+    return pairs.where("component_a <> component_b AND (alike_a < alike_b OR a < b)").select("a", "b")
+
+
 def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Size of each document's set of shingles and its group.
 
@@ -244,23 +286,12 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     holders = materialize(holder.select("node", "holder.*"))
     meetings = _meetings(rows, shingle_counts(rows))
 
-    # Each set against one of another group, picked anew for each shingle in every trial.
     links, groups = None, None
     for trial in range(TRIALS):
-        apart = _still_apart(meetings, groups)
-        apart = apart.withColumn("turn", F.xxhash64("component", F.lit(trial)))
-        least = apart.groupBy("shingle").agg(F.min(F.struct("turn", "component", "node", "size", "room")).alias("y"))
-        tried = apart.alias("x").join(materialize(least), "shingle").where("x.component <> y.component").where(ROOMY)
-        tried = tried.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).count()
-        tried = tried.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        found = _links(materialize(tried), holders, rows)
+        found = _links(materialize(_tries(_still_apart(meetings, groups), trial)), holders, rows)
         links = found if links is None else links.union(found)
         groups = components(links)
-
-    # All pairs that share a shingle, could be similar and are still apart.
-    apart = _still_apart(meetings, groups)
-    pairs = apart.alias("x").join(apart.alias("y"), F.expr(f"x.shingle = y.shingle AND x.component < y.component AND {ROOMY}"))
-    pairs = materialize(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    pairs = materialize(_pairs_left(_still_apart(meetings, groups)))
     groups = components(links.union(_links(pairs, holders, rows)))
 
     named = holders.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
