@@ -31,7 +31,7 @@ COUNTERS, COUNTER_CHUNK = 1 << 23, 1 << 13
 BUCKET_BYTES = 8 << 20
 LAST_ID = (1 << 63) - 1
 #: Rounds in which each set is tried against a few others before all pairs that are left, and how many.
-TRIALS, PARTNERS = 4, 8
+TRIALS, PARTNERS = 2, 24
 #: Similar sets have room for 3/7 of their joint size from the first shingle on that they share.
 ROOMY = "7 * least(x.room, y.room) >= 3 * (x.size + y.size)"
 
