@@ -223,7 +223,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     if rows:
                         yield _documents(rows)
 
-    spread = placed.repartition(F.col("path")).select("path", "before")
+    spread = placed.repartitionByRange(max(1, files.count()), "part").select("path", "before")  # a task per file
     return map_batches(spread, read, "doc_id long, start long, tokens binary")
 
 

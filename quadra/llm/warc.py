@@ -171,5 +171,6 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
     places = index.select("path", "offset", "length")
-    dealt = places.repartition("path", F.floor(F.col("offset") / TASK_BYTES)).sortWithinPartitions("path", "offset")
+    total = places.agg(F.sum("length")).first()[0] or 0
+    dealt = places.repartitionByRange(-(-total // TASK_BYTES) or 1, "path", "offset").sortWithinPartitions("path", "offset")
     return map_batches(dealt, read, RECORD_SCHEMA)
