@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadra.llm.python_tasks import map_batches, map_groups
@@ -233,3 +233,13 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         return pa.StructArray.from_arrays(arrays, ["n_bytes", "kept", "n_removed", "n_spans"])
 
     return rows.join(spans, ["id", "mark"], "left").select("row", keep(text, "spans").alias("cut"))
+
+
+def kept_text(kept: Column) -> Column:
+    """The kept bytes as text; characters that a cut left in part go, all others stay as they are."""
+
+    @F.arrow_udf("string")
+    def decoded(column: pa.Array) -> pa.Array:
+        return pa.array([v.as_py().decode(errors="ignore") if v.is_valid else None for v in column], pa.string())
+
+    return decoded(kept)
