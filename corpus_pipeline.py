@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadra.llm.packing import pack_documents
-from quadra.llm.repeats import remove_repeats
+from quadra.llm.repeats import kept_text, remove_repeats
 from quadra.llm.set_join import similar_documents
 from quadra.llm.tokens import tokenizer_file
 from quadra.llm.toxicity import toxicity, train_toxicity
@@ -41,8 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages of 50 bytes or more that an earlier one has; characters cut in two go."""
     cut = remove_repeats(docs)
-    text = F.translate(F.make_valid_utf8(F.col("cut.kept").cast("string")), "�", "")
-    text = F.when(F.col("cut.n_removed") > 0, text).otherwise(F.col("row.text"))
+    text = F.when(F.col("cut.n_removed") > 0, kept_text(F.col("cut.kept"))).otherwise(F.col("row.text"))
     changed = {"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}
     return cut.select([changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
