@@ -69,13 +69,20 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Has the folder, made by this run, deleted when the application's JVM ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` so later actions neither recompute nor re-randomise it.
 
     With a shared checkpoint folder the rows are written there once as a
     Parquet table and read back (one job; the files survive lost executors,
-    and later scans get column pruning).  Without one, the rows are persisted
-    to memory and disk and lost blocks are recomputed from the lineage.
+    and later scans get column pruning); the table is deleted when the
+    application ends.  Without one, the rows are persisted to memory and disk
+    and lost blocks are recomputed from the lineage.
     """
     spark = df.sparkSession
     root = checkpoint_root(spark)
@@ -87,6 +94,7 @@ def materialize(df: DataFrame) -> DataFrame:
             df.write.parquet(path)
         finally:
             spark.conf.set(SHUFFLE_CLEANUP_CONF, cleanup)
+        _delete_at_exit(spark, path)
         return spark.read.schema(df.schema).parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
