@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
@@ -24,15 +25,35 @@ def send_package(spark: SparkSession) -> None:
         _SENT.add(context.applicationId)
 
 
+def return_memory() -> None:
+    """Gives freed memory back to the system: Python workers live on after a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` with this package at hand."""
     send_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()  # of other tasks' functions, which may have ended early
+        yield from function(batches)
+        return_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` on groups with this package at hand.  A group must have a bounded size."""
     send_package(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(function, schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        found = function(group)
+        return_memory()
+        return found
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
