@@ -4,7 +4,8 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, and a global quantile is one group: on a large training
 set that buffer lands in a single task.  Here each wanted value is closed in:
 
-1. one pass sketches approximate quantiles a little below and above the wanted rank;
+1. one pass sketches approximate quantiles a little below and above the wanted rank,
+   with one sketch for all ranks of a column, since a single task merges the sketches;
 2. one pass counts the values below, at and between these two, exactly;
 3. one pass collects the values in between.
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 class _Wanted:
     """The value of one rank: among ``n`` values strictly between two bounds, after ``skip`` of them."""
 
+    name: str
     column: Column
     skip: int
     n: int
@@ -34,6 +36,10 @@ class _Wanted:
     high: float = math.inf
     found: float | None = None
 
+    def span(self) -> tuple[str, float, float]:
+        """What ``inside`` depends on: ranks with equal spans can share their passes' work."""
+        return self.name, self.low, self.high
+
     def inside(self) -> Column:
         """The column's value where it lies between the bounds, else NULL (infinities are bounds of their own)."""
         above = F.lit(True) if self.low == -math.inf else self.column > self.low
@@ -60,28 +66,35 @@ def _sketch_and_count(df: DataFrame, wanted: list[_Wanted], accuracy: int) -> No
     """Closes in on each wanted value: one pass for approximate neighbours, one for exact counts."""
     margin = 2 / accuracy
     ends = []
+    sketches: dict[tuple, tuple[Column, list[float]]] = {}
     for w in wanted:
         rank = (w.skip + 0.5) / w.n
-        ends.append([max(0.0, rank - margin), min(1.0, rank + margin)])
-    found = df.agg(*[F.percentile_approx(w.inside(), e, accuracy) for w, e in zip(wanted, ends)]).first()
-    counts = []
-    for w, (low, high) in zip(wanted, found):
-        v = w.inside()
-        counts += [F.count_if(v < low), F.count_if(v == low), F.count_if((v > low) & (v < high)), F.count_if((v == high) & (v > low))]
-    exact = df.agg(*[c.alias(f"n{i}") for i, c in enumerate(counts)]).first()
-    for i, (w, (low, high)) in enumerate(zip(wanted, found)):
-        w.narrow(low, high, *exact[4 * i : 4 * i + 4])
+        ends.append((max(0.0, rank - margin), min(1.0, rank + margin)))
+        sketches.setdefault(w.span(), (w.inside(), []))[1].extend(ends[-1])
+    row = df.agg(*[F.percentile_approx(v, points, accuracy) for v, points in sketches.values()]).first()
+    found = {span: dict(zip(points, values)) for (span, (_, points)), values in zip(sketches.items(), row)}
+    cuts = [(*w.span(), *(found[w.span()][end] for end in pair)) for w, pair in zip(wanted, ends)]
+    counts = {}
+    for w, cut in zip(wanted, cuts):
+        v, (low, high) = w.inside(), cut[-2:]
+        counts[cut] = [F.count_if(v < low), F.count_if(v == low), F.count_if((v > low) & (v < high)), F.count_if((v == high) & (v > low))]
+    exact = df.agg(*[c.alias(f"n{i}") for i, c in enumerate(c for four in counts.values() for c in four)]).first()
+    sizes = {cut: exact[4 * i : 4 * i + 4] for i, cut in enumerate(counts)}
+    for w, cut in zip(wanted, cuts):
+        w.narrow(*cut[-2:], *sizes[cut])
 
 
 def _collect(df: DataFrame, wanted: list[_Wanted]) -> None:
     """Fetches what lies between the bounds of each wanted value; the caller has bounded its size."""
-    parts = F.array(*[F.struct(F.lit(i).alias("i"), w.inside().alias("v")) for i, w in enumerate(wanted)])
+    spans = {w.span(): w.inside() for w in wanted}
+    parts = F.array(*[F.struct(F.lit(i).alias("i"), v.alias("v")) for i, v in enumerate(spans.values())])
     inside = df.select(F.explode(parts).alias("p")).select("p.*").where("v IS NOT NULL")
     values: dict[int, list[tuple[float, int]]] = {}
     for r in inside.groupBy("i", "v").count().collect():
         values.setdefault(r["i"], []).append((r["v"], r["count"]))
-    for i, w in enumerate(wanted):
-        for value, count in sorted(values[i]):
+    ordered = {span: sorted(values[i]) for i, span in enumerate(spans)}
+    for w in wanted:
+        for value, count in ordered[w.span()]:
             if w.skip < count:
                 w.found = value
                 break
@@ -105,7 +118,7 @@ def exact_quantiles(
         for q in qs if n else []:
             k = math.floor((n - 1) * q)
             for rank in (k, min(k + 1, n - 1)):
-                wanted.setdefault((name, rank), _Wanted(cols[name], rank, n))
+                wanted.setdefault((name, rank), _Wanted(name, cols[name], rank, n))
     large = list(wanted.values())
     while large:
         _sketch_and_count(df, large, accuracy)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quadra.operators.quantiles import exact_quantiles
 
@@ -33,3 +34,19 @@ def test_skewed_column_with_heavy_mass(spark):
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
     got = exact_quantiles(df, ["x"], QS, accuracy=50, most_collected=50)["x"]
     assert got == pytest.approx(list(np.quantile(vals, QS)), rel=1e-12)
+
+
+def test_ranks_of_a_column_share_one_sketch(spark, monkeypatch):
+    sketched = []
+    plain = F.percentile_approx
+
+    def noted(*args):
+        sketched.append(args)
+        return plain(*args)
+
+    monkeypatch.setattr(F, "percentile_approx", noted)
+    df = spark.range(1000).selectExpr("CAST(id AS double) AS a", "CAST(id % 7 AS double) AS b")
+    got = exact_quantiles(df, ["a", "b"], QS)
+    assert len(sketched) == 2
+    assert got["a"] == pytest.approx(list(np.quantile(np.arange(1000), QS)))
+    assert got["b"] == pytest.approx(list(np.quantile(np.arange(1000) % 7, QS)))
