@@ -34,6 +34,28 @@ MARK = 0x38622D6E656B6F74
 FILE_SCHEMA = "part long, path string, n_ids long, first_doc long"
 
 
+def _word_starts(fitting: np.ndarray) -> np.ndarray:
+    """Place of each word's first id, from the selector that fits at each id.
+
+    Only every eighth word is followed in a loop; the words between are looked up for all of these at once.
+    """
+    n = len(fitting)
+    following = np.arange(n + 1, dtype=np.int32)
+    following[:n] += np.concatenate([COUNTS, [0, 1]]).astype(np.int32)[fitting]
+    far = following
+    for _ in range(3):
+        far = far[far]
+    marked, at = [], 0
+    while at < n:
+        marked.append(at)
+        at = int(far[at])
+    run = [np.array(marked, dtype=np.int64)]
+    for _ in range(7):
+        run.append(following[run[-1]])
+    starts = np.stack(run, axis=1).ravel()
+    return starts[starts < n].astype(np.int64)
+
+
 def pack_ids(ids: np.ndarray) -> np.ndarray:
     """Simple-8b words of unsigned ids; each word takes as many of the next ids as fit."""
     ids = ids.astype(np.uint64)
@@ -53,13 +75,7 @@ def pack_ids(ids: np.ndarray) -> np.ndarray:
                 continue
             break
         np.copyto(fitting[:places], np.uint8(selector), where=fits)
-    best = fitting.tolist()
-    steps = [*COUNTS.tolist(), 0, 1]
-    starts, at = [], 0
-    while at < n:
-        starts.append(at)
-        at += steps[best[at]]
-    first = np.array(starts, dtype=np.int64)
+    first = _word_starts(fitting)
     selectors = fitting[first]
     places = np.arange(len(first)) + np.concatenate([[0], np.cumsum(selectors == ESCAPE)[:-1]]) if n else first
     words = np.zeros(len(first) + int((selectors == ESCAPE).sum()), dtype=np.uint64)
@@ -69,9 +85,10 @@ def pack_ids(ids: np.ndarray) -> np.ndarray:
             words[places[own]] = np.uint64(ESCAPE) << np.uint64(60)
             words[places[own] + 1] = ids[first[own]]
             continue
-        word = np.full(int(own.sum()), int(selector) << 60, dtype=np.uint64)
+        held = first[own]
+        word = np.full(len(held), int(selector) << 60, dtype=np.uint64)
         for k in range(int(COUNTS[selector])):
-            word |= ids[first[own] + k] << np.uint64(k * int(BITS[selector]))
+            word |= ids[held + k] << np.uint64(k * int(BITS[selector]))
         words[places[own]] = word
     return words
 
@@ -97,8 +114,9 @@ def unpack_ids(words: np.ndarray) -> np.ndarray:
             ids[first[own]] = words[own + 1]
             continue
         mask = np.uint64((1 << int(BITS[selector])) - 1)
+        held, packed = first[own], words[own]
         for k in range(int(COUNTS[selector])):
-            ids[first[own] + k] = (words[own] >> np.uint64(k * int(BITS[selector]))) & mask
+            ids[held + k] = (packed >> np.uint64(k * int(BITS[selector]))) & mask
     return ids
 
 
@@ -178,6 +196,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
+    end = np.uint32(end_id).astype("<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, writer = encoder(shared.value), None
@@ -189,7 +208,7 @@ def write_token_files(
                 out = store.open_output_stream(path)
                 writer = TokenFileWriter(out)
             for doc, ids in zip(block["id"].to_pylist(), words.encode(block["text"].to_pylist()), strict=True):
-                writer.add(doc, np.append(np.frombuffer(ids, dtype="<u4"), np.uint32(end_id)))
+                writer.add(doc, np.frombuffer(ids + end, dtype="<u4"))
         if writer:
             writer.close()
             out.close()

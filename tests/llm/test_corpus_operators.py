@@ -19,7 +19,7 @@ from quadra.llm.repeats import remove_repeats
 from quadra.llm.set_join import similar_documents
 from quadra.llm.sharding import communication_matrix, write_shards
 from quadra.llm.suffixes import sorted_suffixes
-from quadra.llm.token_files import pack_ids, token_file_round_trip, unpack_ids
+from quadra.llm.token_files import COUNTS, pack_ids, token_file_round_trip, unpack_ids
 from quadra.llm.tokens import tokenizer_file
 from quadra.llm.toxicity import toxicity, train_toxicity
 from quadra.llm.vectors import vector_groups
@@ -108,6 +108,15 @@ def test_simple8b_round_trip():
         assert (unpack_ids(pack_ids(ids)) == ids).all()
 
 
+def test_simple8b_words_follow_each_other_at_any_length():
+    rng = np.random.default_rng(1)
+    for n in range(1, 70):
+        ids = rng.integers(0, 2**60, n, dtype=np.uint64) >> rng.integers(0, 60, n).astype(np.uint64)
+        words = pack_ids(ids)
+        counts = COUNTS[(words >> np.uint64(60)).astype(np.int64)]
+        assert counts.sum() == n and (unpack_ids(words) == ids).all()
+
+
 def test_token_files_keep_order_and_ids(docs, texts, empty):
     want, model, start = _ids(texts, 2), tokenizer_file("byte_bpe_50k.json"), 0
     for r in sorted(token_file_round_trip(docs, model).collect(), key=lambda r: r.doc_id):
