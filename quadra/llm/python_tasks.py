@@ -5,14 +5,17 @@ from __future__ import annotations
 import ctypes
 import shutil
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _SENT: set[str] = set()
+#: What this worker keeps from task to task: one object, its key, and the function whose tasks use it.
+_KEPT: dict[str, Any] = {}
 
 
 def send_package(spark: SparkSession) -> None:
@@ -33,6 +36,23 @@ def return_memory() -> None:
         trim(0)
 
 
+def kept(key: Hashable, make: Callable[[], Any]) -> Any:
+    """The object that this worker keeps under ``key`` from task to task; it replaces the one kept before."""
+    if _KEPT.get("key") != key:
+        _KEPT.pop("object", None)
+        return_memory()
+        _KEPT.update(key=key, object=make())
+    return _KEPT["object"]
+
+
+def forget_others(function: Callable) -> None:
+    """Frees what tasks of other functions kept in this worker, so that memory does not add up over a long job."""
+    name = f"{function.__module__}.{function.__qualname__}"
+    if _KEPT.get("function") != name:
+        _KEPT.clear()
+        _KEPT["function"] = name
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
@@ -40,6 +60,7 @@ def map_batches(
     send_package(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others(function)
         return_memory()  # of other tasks' functions, which may have ended early
         yield from function(batches)
         return_memory()
@@ -52,6 +73,7 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     send_package(rows.sparkSession)
 
     def run(group: pa.Table) -> pa.Table:
+        forget_others(function)
         found = function(group)
         return_memory()
         return found

@@ -29,6 +29,8 @@ WORDS = 5
 COUNTERS, COUNTER_CHUNK = 1 << 23, 1 << 13
 #: Text for which a bucket of shingles is made.
 BUCKET_BYTES = 8 << 20
+#: Words that are hashed at once.
+HASHED_WORDS = 50_000
 LAST_ID = (1 << 63) - 1
 #: Rounds in which each set is tried against a few others before all pairs that are left, and how many.
 TRIALS, PARTNERS = 2, 24
@@ -56,6 +58,18 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
+def _word_hashes(data: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hash of the word at each start; some words at a time, since their factors take many times the text's memory."""
+    hashes = np.empty(len(first), dtype=np.uint64)
+    for i in range(0, len(first), HASHED_WORDS):
+        starts = first[i : i + HASHED_WORDS]
+        codes = _CODES[data[starts[0] : first[i + HASHED_WORDS] if i + HASHED_WORDS < len(first) else len(data)]]
+        codes *= _powers(_R, len(codes))
+        starts = starts - starts[0]
+        hashes[i : i + HASHED_WORDS] = np.add.reduceat(codes, starts) * _powers(pow(_R, -1, 1 << 64), starts[-1] + 1)[starts]
+    return _mixed(hashes)
+
+
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Text and hash of every run of five words; of all words where there are fewer."""
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", dtype=np.uint8)
@@ -63,8 +77,7 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     first = np.flatnonzero(word[1:] & ~word[:-1]) + 1
     if not len(first):
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    words = np.add.reduceat(_CODES[data] * _powers(_R, len(data)), first)
-    words = _mixed(words * _powers(pow(_R, -1, 1 << 64), len(data))[first])
+    words = _word_hashes(data, first)
     begins = np.cumsum([1, *(len(t) + 1 for t in texts)])
     counts = np.diff(np.searchsorted(first, begins))
     text = np.repeat(np.arange(len(texts)), np.where(counts >= WORDS, counts - WORDS + 1, np.minimum(counts, 1)))
@@ -135,7 +148,7 @@ def _meetings(rows: DataFrame, counts: np.ndarray) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
-        for block in (b for batch in batches for b in slices(batch, "text", 8 << 20)):
+        for block in (b for batch in batches for b in slices(batch, "text")):
             text, found, sizes, nodes = _sets([t.encode() for t in block["text"].to_pylist()], shared.value)
             once = np.zeros(len(sizes), dtype=bool)
             once[np.unique(nodes, return_index=True)[1]] = True
@@ -276,7 +289,7 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     rows = rows.withColumn("mark", F.crc32(F.col("text").cast("binary")))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (b for batch in batches for b in slices(batch, "text", 8 << 20)):
+        for block in (b for batch in batches for b in slices(batch, "text")):
             _, _, sizes, nodes = _sets([t.encode() for t in block["text"].to_pylist()])
             columns = [block["id"], block["mark"], pa.array(sizes), pa.array(nodes)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "size", "node"])

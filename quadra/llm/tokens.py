@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from quadra.llm.python_tasks import kept
+
 #: Characters with Unicode's White_Space property, which the split patterns call white space.
 WHITE = "\t-\r \x85\xa0  -     　"
 WORDS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
@@ -24,8 +26,6 @@ MARKS = ".,"
 #: Words whose ids a worker keeps at once, and the longest word that it keeps.
 KEPT_WORDS, KEPT_LENGTH = 1_000_000, 40
 
-_ENCODERS: dict[int, WordEncoder] = {}
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Content of a vocabulary file in ``folder`` (by default the one that TOKENIZER_DIR names)."""
@@ -88,11 +88,7 @@ class WordEncoder:
 
 def encoder(model: bytes) -> WordEncoder:
     """This worker's encoder of a model, kept from task to task."""
-    key = hash(model)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(model)
-    return _ENCODERS[key]
+    return kept(("encoder", hash(model)), lambda: WordEncoder(model))
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadra.llm.python_tasks import map_batches, send_package
+from quadra.llm.python_tasks import kept, map_batches, send_package
 from quadra.runtime import materialize
 
 #: A sentence has 60 characters at least: shorter ones are read together with what follows.
@@ -63,16 +63,12 @@ class _Marks(dict):
         return found
 
 
-_KNOWN: dict[int, tuple[ToxicityModel, _Marks]] = {}
-
-
 def _marks(model: ToxicityModel) -> _Marks:
     """This worker's marks of words for a model, kept from batch to batch."""
-    known = _KNOWN.get(id(model))
-    if known is None or known[0] is not model or len(known[1]) > 1_000_000:
-        _KNOWN.clear()
-        known = _KNOWN[id(model)] = model, _Marks(model.weights)
-    return known[1]
+    _, marks = kept(("marks", id(model)), lambda: (model, _Marks(model.weights)))  # with the model its id stays taken
+    if len(marks) > 1_000_000:
+        marks.clear()
+    return marks
 
 
 def marked_sentences(text: str, marks: _Marks) -> list[tuple[int, int, set[int]]]:

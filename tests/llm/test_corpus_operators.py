@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from quadra.llm.components import components
 from quadra.llm.fingerprints import fingerprint_edits
 from quadra.llm.packing import pack_documents
 from quadra.llm.repeats import remove_repeats
-from quadra.llm.set_join import similar_documents
+from quadra.llm.set_join import shingles, similar_documents
 from quadra.llm.sharding import communication_matrix, write_shards
 from quadra.llm.suffixes import sorted_suffixes
 from quadra.llm.token_files import COUNTS, pack_ids, token_file_round_trip, unpack_ids
@@ -173,6 +174,15 @@ def test_similar_documents_equal_all_pairs(docs, texts, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_shingles_take_bounded_memory():
+    texts = [" ".join(f"{WORDS[(i + k) % 12]}{k}" for k in range(300)).encode() for i in range(1000)]  # made up
+    tracemalloc.start()
+    shingles(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * sum(map(len, texts))
+
+
 def test_one_row_of_each_group_stays_without_unique_ids(spark):
     # Made-up texts: copies and near copies whose ids are null or repeated.
     a, b, c, d = (" ".join(f"{w}{k}" for k in range(40)) for w in "abcd")
