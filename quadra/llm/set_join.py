@@ -240,22 +240,28 @@ def _still_apart(meetings: DataFrame, groups: DataFrame | None) -> DataFrame:
     return materialize(placed.join(several, "shingle"))
 
 
-def _tries(apart: DataFrame, trial: int) -> DataFrame:
-    """Pairs (a, b) of sets to try: each set with a few of those in other, larger groups that it meets most often.
+def _stands(apart: DataFrame, trial: int) -> DataFrame:
+    """A few sets that stand for all under each shingle, each of them once: shingle, y.
 
-    Under each shingle a few sets stand for all: in the first trial the one with
-    the fewest shingles of its own, since near copies resemble what they were
-    made from more than each other; later some that a hash picks anew.
+    In the first trial it is the one with the fewest shingles of its own, since
+    near copies resemble what they were made from more than each other; later
+    some that a hash picks anew.
     """
     turns = [F.xxhash64("node", F.lit(trial), F.lit(i)) for i in range(PARTNERS)] if trial else [F.col("single")]
     picks = [F.min(F.struct(t.alias("turn"), "members", "component", "node", "size", "room")) for t in turns]
-    stand = apart.groupBy("shingle").agg(F.array_distinct(F.array(*picks)).alias("y"))
-    stand = materialize(stand.select("shingle", F.explode("y").alias("y")))
+    stand = apart.groupBy("shingle").agg(F.array(*picks).alias("y"))
+    sets = F.array_distinct(F.transform("y", lambda pick: pick.dropFields("turn")))  # several turns may pick one set
+    return stand.select("shingle", F.explode(sets).alias("y"))
+
+
+def _tries(apart: DataFrame, trial: int) -> DataFrame:
+    """Pairs (a, b) of sets to try: each set with a few of those in other, larger groups that it meets most often."""
+    stand = materialize(_stands(apart, trial))
     tried = apart.alias("x").join(stand, "shingle").where("x.component <> y.component").where(ROOMY)
     if trial:
         tried = tried.where("struct(x.members, x.component) < struct(y.members, y.component)")
     tried = tried.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).count()
-    best = F.slice(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False), 1, len(turns))
+    best = F.slice(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False), 1, PARTNERS if trial else 1)
     return tried.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
 
 

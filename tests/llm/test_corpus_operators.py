@@ -17,7 +17,7 @@ from quadra.llm.components import components
 from quadra.llm.fingerprints import fingerprint_edits
 from quadra.llm.packing import pack_documents
 from quadra.llm.repeats import remove_repeats
-from quadra.llm.set_join import shingles, similar_documents
+from quadra.llm.set_join import _stands, shingles, similar_documents
 from quadra.llm.sharding import communication_matrix, write_shards
 from quadra.llm.suffixes import sorted_suffixes
 from quadra.llm.token_files import COUNTS, pack_ids, token_file_round_trip, unpack_ids
@@ -183,6 +183,14 @@ def test_shingles_take_bounded_memory():
     assert peak < 20 * sum(map(len, texts))
 
 
+def test_a_set_stands_once_under_a_shingle(spark):
+    # Made-up meetings: two sets under the first shingle, three under the second.
+    rows = [(s, node, node, 1, 9, 9, 0) for s, node in [(1, 10), (1, 11), (2, 10), (2, 12), (2, 13)]]
+    apart = spark.createDataFrame(rows, "shingle long, node long, component long, members int, size long, room long, single long")
+    found = Counter((r.shingle, r.y.node) for r in _stands(apart, 1).collect())
+    assert found == dict.fromkeys([(1, 10), (1, 11), (2, 10), (2, 12), (2, 13)], 1)
+
+
 def test_one_row_of_each_group_stays_without_unique_ids(spark):
     # Made-up texts: copies and near copies whose ids are null or repeated.
     a, b, c, d = (" ".join(f"{w}{k}" for k in range(40)) for w in "abcd")
